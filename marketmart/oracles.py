@@ -1,0 +1,3 @@
+"""DuckDB statements of query results, for testing the Spark plans."""
+
+ORACLE_SQL: dict[str, str] = {}
