@@ -72,3 +72,8 @@ def csv_fields(line: Column | str) -> Column:
             F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
+
+# DuckDB form of strip_ws, used by the SQL statements of query results: RE2's
+# \s is ASCII only, so Unicode separators and the two other white-space
+# characters are listed.
+SQL_STRIP_WS = "regexp_replace({}, '^[\\s\\p{{Z}}\\x0B\\x85]+|[\\s\\p{{Z}}\\x0B\\x85]+$', '', 'g')"

@@ -1,6 +1,6 @@
 """Raw-batch preparation and key cleaning.
 
-``prepare_for_load`` gives a landed batch raw-table form; ``clean_keys`` puts
+``prepare_price_batch`` gives a landed batch raw-table form; ``clean_keys`` puts
 price rows in warehouse key form; ``dedup_latest`` keeps the latest collection
 per key.  Deduplication is an aggregation of ``max(struct(...))``: Spark
 combines it map-side before the shuffle, so a ticker polled many times a day
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from marketmart.functions.dates import parse_iso_date
 from marketmart.functions.keys import surrogate_key
 from marketmart.functions.numeric import nan_to_null
-from marketmart.functions.text import normalize_ticker, warehouse_ticker
+from marketmart.functions.text import SQL_STRIP_WS, normalize_ticker, warehouse_ticker
 
 PRICE_MEASURES = ["open", "high", "low", "close", "adj_close"]
 RAW_PRICE_COLUMNS = ["symbol", "date", *PRICE_MEASURES, "volume", "source", "collected_at"]
@@ -27,19 +27,20 @@ PRICE_PRECEDENCE = ["collected_at", *PRICE_MEASURES, "volume"]
 
 
 def prepare_price_batch(bars: DataFrame, run_ts: dt.datetime | None = None,
-                        date_col: str = "trade_date") -> DataFrame:
+                        date_col: str = "trade_date", nan_as_null: bool = True) -> DataFrame:
     """Landed price rows in raw-table form.
 
-    ``date`` is the strict parse of ``date_col``; NaN measures become null;
-    ``collected_at`` is kept when present, else stamped with ``run_ts``, and
-    ``source`` is kept.
+    ``date`` is the strict parse of ``date_col``; NaN measures become null
+    (unless ``nan_as_null`` is false); ``collected_at`` is kept when present,
+    else stamped with ``run_ts``, and ``source`` is kept.
     """
     cols = set(bars.columns)
     collected = F.col("collected_at") if "collected_at" in cols else F.lit(run_ts).cast("timestamp")
+    measure = nan_to_null if nan_as_null else F.col
     return bars.select(
         "symbol",
         parse_iso_date(date_col).alias("date"),
-        *[nan_to_null(c).alias(c) for c in PRICE_MEASURES],
+        *[measure(c).alias(c) for c in PRICE_MEASURES],
         F.col("volume").cast("long").alias("volume"),
         "source",
         collected.alias("collected_at"),
@@ -85,3 +86,56 @@ def surrogate_keys(bars: DataFrame) -> DataFrame:
     return (bars.select(warehouse_ticker("symbol").alias("ticker"))
             .filter(F.length("ticker") > 0).distinct()
             .select("ticker", surrogate_key("ticker").alias("symbol_key")))
+
+
+# DuckDB statements of the cleaning queries over the landed bars.
+_SQL_DATE = ("CASE WHEN regexp_full_match(trade_date, '\\d{4}-\\d{2}-\\d{2}') "
+             "THEN TRY_CAST(try_strptime(trade_date, '%Y-%m-%d') AS DATE) END")
+_SQL_MEASURES = ", ".join(f"CASE WHEN isfinite({c}) OR isinf({c}) THEN {c} END AS {c}"
+                          for c in PRICE_MEASURES)
+_SQL_TICKER = "upper(" + SQL_STRIP_WS.format("symbol") + ")"
+
+PREPARED_PRICES_SQL = f"""
+SELECT symbol, {_SQL_DATE} AS date, {_SQL_MEASURES}, volume, source, collected_at
+FROM daily_bars
+"""
+
+CLEAN_PRICES_SQL = f"""
+SELECT {_SQL_TICKER} AS ticker, {_SQL_DATE} AS date, {_SQL_MEASURES}, volume, collected_at
+FROM daily_bars WHERE symbol IS NOT NULL AND {_SQL_DATE} IS NOT NULL
+"""
+
+LATEST_PRICE_ROWS_SQL = f"""
+SELECT ticker, date, open, high, low, close, adj_close, volume, collected_at FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY ticker, date
+    ORDER BY collected_at DESC, open DESC NULLS LAST, high DESC NULLS LAST,
+             low DESC NULLS LAST, close DESC NULLS LAST, adj_close DESC NULLS LAST,
+             volume DESC NULLS LAST) AS rn
+  FROM ({CLEAN_PRICES_SQL}))
+WHERE rn = 1
+"""
+
+CLEAN_KEYS_SQL = f"""
+SELECT {_SQL_TICKER} AS ticker, {_SQL_DATE} AS date, open, high, low, close, adj_close, volume,
+       collected_at
+FROM daily_bars WHERE symbol IS NOT NULL AND {_SQL_DATE} IS NOT NULL
+"""
+
+EFFECTIVE_PRICES_SQL = f"""
+SELECT ticker, date, collected_at, coalesce(adj_close, close) AS px FROM ({CLEAN_PRICES_SQL})
+"""
+
+PRICE_TICKER_KEYS_SQL = f"""
+SELECT ticker, ('0x' || substr(md5(ticker), 1, 15))::BIGINT AS symbol_key FROM (
+  SELECT DISTINCT {_SQL_TICKER} AS ticker FROM daily_bars)
+WHERE length(ticker) > 0
+"""
+
+NORMALIZED_TICKERS_SQL = """
+SELECT raw, ticker FROM (
+  SELECT raw, replace(upper({strip}), '.', '-') AS ticker FROM (
+    SELECT symbol AS raw FROM daily_bars UNION SELECT ticker FROM roster_overrides)
+  WHERE raw IS NOT NULL)
+WHERE length(ticker) > 0
+""".replace("{strip}", SQL_STRIP_WS.format("raw"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketmart.functions.dates import date_key
 from marketmart.functions.keys import surrogate_key
-from marketmart.functions.text import strip_ws, warehouse_ticker
+from marketmart.functions.text import SQL_STRIP_WS, strip_ws, warehouse_ticker
 
 
 def dim_date(spark: SparkSession, start: str, end: str) -> DataFrame:
@@ -86,3 +86,15 @@ def dim_indicator(seed: DataFrame) -> DataFrame:
         "source",
         "unit",
     )
+
+
+# DuckDB statement of the indicator dimension over the landed seed.
+INDICATOR_DIMENSION_SQL = """
+WITH e AS (
+  SELECT *, upper({strip}) AS indicator_code FROM indicator_seed),
+ok AS (
+  SELECT * FROM e WHERE length(indicator_code) > 0 AND name IS NOT NULL AND source IS NOT NULL)
+SELECT ('0x' || substr(md5(indicator_code), 1, 15))::BIGINT AS indicator_key, indicator_code,
+       name AS indicator_name, source, unit
+FROM ok WHERE indicator_code IN (SELECT indicator_code FROM ok GROUP BY 1 HAVING count(*) = 1)
+""".replace("{strip}", SQL_STRIP_WS.format("code"))

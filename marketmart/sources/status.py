@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.text import normalize_ticker
-from marketmart.operators.roster import holdings_rows, parsed_holdings
+from marketmart.operators.roster import any_layout_rows
 from marketmart.sources.indicators import ingest_indicator_series
 from marketmart.sources.prices import payload_outcomes
 from marketmart.sources.roster_html import parse_pages
@@ -50,9 +50,8 @@ def indicator_status(observations: DataFrame, seed: DataFrame, start: str | None
 def roster_status(pages: DataFrame, files: DataFrame) -> DataFrame:
     """One row per roster page and configured holdings file.
 
-    Success when the document yields a parsed table (rows may be 0).  Files
-    of a fund not configured for their index are not parsed and are
-    reported as failures.
+    Success when the document yields a parsed table (rows may be 0); a file
+    of a fund without a configured layout is read with either layout.
     """
     page_rows = parse_pages(pages).select(
         "page_id", "index_source", "parsed",
@@ -63,17 +62,11 @@ def roster_status(pages: DataFrame, files: DataFrame) -> DataFrame:
         F.col("page_id").cast("long").alias("ref"),
         *_outcome(F.col("parsed"), F.col("n"), F.lit("no roster table on the page")))
 
-    parsed = parsed_holdings(files)
-    counts = holdings_rows(files).groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
-    file_flags = files.select("file_id", "index_source").join(
-        parsed.select("file_id", "parsed"), "file_id", "left").join(counts, "file_id", "left")
-    ok = F.coalesce(F.col("parsed"), F.lit(False))
-    file_out = file_flags.select(
+    flags = files.select("file_id", "index_source").join(any_layout_rows(files), "file_id")
+    file_out = flags.select(
         F.lit("roster").alias("kind"), F.col("index_source").alias("item"),
         F.col("file_id").cast("long").alias("ref"),
-        *_outcome(ok, F.coalesce("n", F.lit(0)),
-                  F.when(F.col("parsed").isNull(), F.lit("fund not configured for the index"))
-                  .otherwise(F.lit("no holdings header in the file"))))
+        *_outcome(F.col("parsed"), F.col("n"), F.lit("no holdings header in the file")))
     return page_out.unionByName(file_out)
 
 
