@@ -51,6 +51,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
+def cut_lineage(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the plan once
+    (an eager checkpoint runs it twice: once to count, once to save).  The
+    table lives in the cluster's shared folder, so it survives lost
+    executors.
+    """
+    spark = df.sparkSession
+    path = f"{shared_folder(spark).rstrip('/')}/marketmart-stage/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def fresh_warehouse(spark: SparkSession, name: str) -> str:
     """A new warehouse folder under the shared folder, unique to this call."""
     return f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

@@ -9,8 +9,9 @@ Two layouts are landed:
   loosely by header text.
 
 A body is split into lines and every line into CSV fields with Spark's
-string and array functions; ``posexplode`` turns lines into rows, so a file is
-parsed by the task that reads it.  Limit: a newline inside a quoted field is
+string and array functions; ``posexplode_outer`` turns lines into rows (the
+outer form keeps Spark from inferring a filter that would split the body
+twice), so a file is parsed by the task that reads it.  Limit: a newline inside a quoted field is
 not supported.
 """
 
@@ -104,44 +105,54 @@ def parse_preamble(files: DataFrame) -> DataFrame:
     )
 
 
-def ingest_preamble_holdings(files: DataFrame) -> DataFrame:
-    """Roster rows of preamble-layout holdings files.
+def preamble_lines(files: DataFrame) -> DataFrame:
+    """Every data line of every preamble-layout file, parsed or not.
 
-    Skips to the ticker header, keeps rows whose Asset Class contains
-    'equity' (when that column exists), and reads ticker, name, sector and
-    weight.  Columns: ticker, company_name, sector, index_source, weight,
-    batch_id, plus file_id and doc_pos.
+    Columns: file_id, batch_id, index_source, fund, parsed (the header was
+    found), keep (the line is a roster row: an equity line with a ticker),
+    ticker, company_name, sector, weight, doc_pos.  A file whose header is
+    missing gives one row with ``parsed`` false, so callers see every file.
     """
-    parsed = parse_preamble(files).filter("parsed")
     header = F.col("header")
     pos = {k: F.nullif(F.array_position(header, v), F.lit(0)) for k, v in PREAMBLE_COLUMNS.items()}
-    rows = parsed.select(
-        "file_id", "batch_id", "index_source",
+    rows = parse_preamble(files).select(
+        "file_id", "batch_id", "index_source", "fund", "parsed",
         *[p.alias(f"pos_{k}") for k, p in pos.items()],
-        F.posexplode("data").alias("line_no", "line"),
+        F.posexplode_outer("data").alias("line_no", "line"),
     ).withColumn("fields", csv_fields("line")).select(
-        "file_id", "batch_id", "index_source", "line_no",
+        "file_id", "batch_id", "index_source", "fund", "parsed", "line_no", "line",
         F.col("pos_asset_class").isNotNull().alias("has_asset_class"),
         *[_cell(F.col("fields"), F.col(f"pos_{k}")).alias(k) for k in PREAMBLE_COLUMNS],
     )
     equity = ~F.col("has_asset_class") | F.coalesce(
         F.lower("asset_class").contains("equity"), F.lit(False))
-    return (
-        rows.filter(equity)
-        .select(
-            normalize_ticker("ticker").alias("ticker"),
-            _blank_to_null(F.col("name")).alias("company_name"),
-            _blank_to_null(F.col("sector")).alias("sector"),
-            "index_source",
-            coerce_number("weight").alias("weight"),
-            "batch_id",
-            "file_id",
-            (F.col("line_no") + 1).cast("long").alias("doc_pos"),
-        )
-        .filter(F.length("ticker") > 0)
+    ticker = normalize_ticker("ticker")
+    return rows.select(
+        "file_id", "batch_id", "index_source", "fund", "parsed",
+        (F.col("parsed") & F.col("line").isNotNull() & equity
+         & F.coalesce(F.length(ticker) > 0, F.lit(False))).alias("keep"),
+        ticker.alias("ticker"),
+        _blank_to_null(F.col("name")).alias("company_name"),
+        _blank_to_null(F.col("sector")).alias("sector"),
+        coerce_number("weight").alias("weight"),
+        (F.col("line_no") + 1).cast("long").alias("doc_pos"),
     )
 
 
+ROW_COLUMNS = ["ticker", "company_name", "sector", "index_source", "weight", "batch_id"]
+
+
+def ingest_preamble_holdings(files: DataFrame) -> DataFrame:
+    """Roster rows of preamble-layout holdings files.
+
+    Skips to the ticker header, keeps rows whose Asset Class contains
+    'equity' (when that column exists), and reads ticker, name, sector and
+    weight.  Columns: ticker, company_name, sector, index_source, weight,
+    batch_id, plus file_id and doc_pos.
+    """
+    return preamble_lines(files).filter("keep").select(*ROW_COLUMNS, "file_id", "doc_pos")
+
+
 def parse_header_first(files: DataFrame) -> DataFrame:
     """Resolve the columns of every header-first file from its first line.
 
@@ -164,36 +175,41 @@ def parse_header_first(files: DataFrame) -> DataFrame:
     )
 
 
-def ingest_header_holdings(files: DataFrame) -> DataFrame:
-    """Roster rows of header-first holdings files.
+def header_first_lines(files: DataFrame) -> DataFrame:
+    """Every data line of every header-first file, parsed or not.
 
-    Columns: ticker, company_name, sector, index_source, weight, batch_id,
-    plus file_id and doc_pos.  Absent optional columns give null.
+    Same columns as ``preamble_lines``; ``keep`` marks lines with a ticker.
     """
-    parsed = parse_header_first(files).filter("parsed")
-    rows = parsed.select(
-        "file_id", "batch_id", "index_source",
+    rows = parse_header_first(files).select(
+        "file_id", "batch_id", "index_source", "fund", "parsed",
         *[f"pos_{k}" for k in HEADER_CANDIDATES],
-        F.posexplode("data").alias("line_no", "line"),
+        F.posexplode_outer("data").alias("line_no", "line"),
     ).withColumn("fields", csv_fields("line")).select(
-        "file_id", "batch_id", "index_source", "line_no",
+        "file_id", "batch_id", "index_source", "fund", "parsed", "line_no", "line",
         *[_cell(F.col("fields"), F.col(f"pos_{k}")).alias(k) for k in HEADER_CANDIDATES],
     )
-    return (
-        rows.select(
-            normalize_ticker("ticker").alias("ticker"),
-            _blank_to_null(F.col("name")).alias("company_name"),
-            _blank_to_null(F.col("sector")).alias("sector"),
-            "index_source",
-            coerce_number("weight").alias("weight"),
-            "batch_id",
-            "file_id",
-            (F.col("line_no") + 1).cast("long").alias("doc_pos"),
-        )
-        .filter(F.length("ticker") > 0)
+    ticker = normalize_ticker("ticker")
+    return rows.select(
+        "file_id", "batch_id", "index_source", "fund", "parsed",
+        (F.col("parsed") & F.col("line").isNotNull()
+         & F.coalesce(F.length(ticker) > 0, F.lit(False))).alias("keep"),
+        ticker.alias("ticker"),
+        _blank_to_null(F.col("name")).alias("company_name"),
+        _blank_to_null(F.col("sector")).alias("sector"),
+        coerce_number("weight").alias("weight"),
+        (F.col("line_no") + 1).cast("long").alias("doc_pos"),
     )
 
 
+def ingest_header_holdings(files: DataFrame) -> DataFrame:
+    """Roster rows of header-first holdings files.
+
+    Columns: ticker, company_name, sector, index_source, weight, batch_id,
+    plus file_id and doc_pos.  Absent optional columns give null.
+    """
+    return header_first_lines(files).filter("keep").select(*ROW_COLUMNS, "file_id", "doc_pos")
+
+
 def resolve_columns(files: DataFrame) -> DataFrame:
     """Which header column answers each wanted field, per file.
 

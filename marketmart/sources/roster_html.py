@@ -125,6 +125,29 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_lines(pages: DataFrame) -> DataFrame:
+    """Every data row of every page's roster table, and one row per page
+    without a roster table.
+
+    Columns: page_id, batch_id, index_source, parsed, keep (the row has a
+    non-empty ticker), ticker, company_name, sector, weight (null), doc_pos.
+    """
+    # explode_outer, not explode: for explode Spark infers a non-empty filter on
+    # the array and pushes it below the parse, evaluating the parse twice.
+    parsed = parse_pages(pages).select(
+        "page_id", "batch_id", "index_source", "parsed", F.explode_outer("rows").alias("r"))
+    ticker = normalize_ticker(F.col("r.ticker_raw"))
+    return parsed.select(
+        "page_id", "batch_id", "index_source", "parsed",
+        (F.col("parsed") & F.coalesce(F.length(ticker) > 0, F.lit(False))).alias("keep"),
+        ticker.alias("ticker"),
+        F.col("r.company_name").alias("company_name"),
+        F.col("r.sector").alias("sector"),
+        F.lit(None).cast("double").alias("weight"),
+        F.col("r.doc_pos").alias("doc_pos"),
+    )
+
+
 def ingest_roster_pages(pages: DataFrame) -> DataFrame:
     """Roster rows of the landed constituent pages, one per table data row.
 
@@ -132,18 +155,6 @@ def ingest_roster_pages(pages: DataFrame) -> DataFrame:
     batch_id, plus page_id and doc_pos, the row's position in its page.
     Rows whose normalised ticker is empty are dropped.
     """
-    parsed = parse_pages(pages).select(
-        "page_id", "batch_id", "index_source", F.explode("rows").alias("r"))
-    return (
-        parsed.select(
-            normalize_ticker(F.col("r.ticker_raw")).alias("ticker"),
-            F.col("r.company_name").alias("company_name"),
-            F.col("r.sector").alias("sector"),
-            "index_source",
-            F.lit(None).cast("double").alias("weight"),
-            "batch_id",
-            "page_id",
-            F.col("r.doc_pos").alias("doc_pos"),
-        )
-        .filter(F.length("ticker") > 0)
-    )
+    return page_lines(pages).filter("keep").select(
+        "ticker", "company_name", "sector", "index_source", "weight", "batch_id", "page_id",
+        "doc_pos")
