@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, Unicode spaces included ((?U) makes \s
-# match every Unicode white-space character, not only ASCII ones).
-_EDGE_WS = r"(?U)^\s+|\s+$"
+# The Unicode white-space characters stripped from both ends of text: tab,
+# line feed, vertical tab, form feed, carriage return, space, next line,
+# no-break space, ogham space mark, the spaces U+2000 to U+200A, line
+# separator, paragraph separator, narrow no-break space, medium mathematical
+# space and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 # HTML entities decoded in cell text, in the order they are replaced; the
 # ampersand goes last so that "&amp;lt;" becomes "&lt;", not "<".
@@ -31,8 +36,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(_col(c), F.lit(_EDGE_WS), F.lit(""))
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    A character-set trim, not a regular expression, so it stays cheap on
+    every row of the largest feeds.
+    """
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_ticker(c: Column | str) -> Column:

@@ -30,9 +30,10 @@ def _calendar(dim_date: DataFrame, date_col: str = "date") -> DataFrame:
 
 
 def keyed_prices(raw_prices: DataFrame, dim_symbol: DataFrame, dim_date: DataFrame,
-                 max_broadcast_rows: int) -> DataFrame:
+                 max_broadcast_rows: int, symbol_rows_bound: int | None = None) -> DataFrame:
     """Clean price rows that belong to the roster and calendar, with their keys."""
-    symbols = broadcast_if_small(dim_symbol.select("ticker", "symbol_key"), max_broadcast_rows)
+    symbols = broadcast_if_small(dim_symbol.select("ticker", "symbol_key"), max_broadcast_rows,
+                                 symbol_rows_bound)
     return (clean_keys(raw_prices).join(symbols, "ticker").join(_calendar(dim_date), "date")
             .select("symbol_key", "date_key", *PRICE_PRECEDENCE))
 
@@ -54,13 +55,15 @@ def price_fact_rows(keyed: DataFrame) -> DataFrame:
 
 
 def fact_daily_price(raw_prices: DataFrame, dim_symbol: DataFrame, dim_date: DataFrame,
-                     run_ts: dt.datetime, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                     run_ts: dt.datetime, max_broadcast_rows: int = 2_000_000,
+                     symbol_rows_bound: int | None = None) -> DataFrame:
     """The daily price fact, one row per roster ticker and calendar day.
 
     Null, zero and negative prices and weekend rows are kept.  The stored
     fact also carries ``collected_at``, which later upserts compare against.
     """
-    rows = price_fact_rows(keyed_prices(raw_prices, dim_symbol, dim_date, max_broadcast_rows))
+    rows = price_fact_rows(keyed_prices(raw_prices, dim_symbol, dim_date, max_broadcast_rows,
+                                        symbol_rows_bound))
     return rows.select(*PRICE_FACT_COLUMNS, "collected_at",
                        F.lit(run_ts).cast("timestamp").alias("loaded_at"))
 

@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int, rows_bound: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The count is taken on the (small, usually stored) side itself.  A larger
-    side is returned unmarked, so Spark plans a shuffle join and adaptive
-    execution may still pick a broadcast from runtime statistics.
+    ``rows_bound`` is a proven upper bound on the side's row count when the
+    caller has one (for instance the roster size for the symbol dimension,
+    which groups roster rows); otherwise the rows are counted on the side
+    itself.  A larger side is returned unmarked, so Spark plans a shuffle
+    join and adaptive execution may still pick a broadcast from runtime
+    statistics.
     """
+    if rows_bound is not None and rows_bound <= max_rows:
+        return F.broadcast(df)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -51,18 +51,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def cut_lineage(df: DataFrame, label: str) -> DataFrame:
+def cut_lineage_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     This cuts the lineage like ``checkpoint()``, but computes the plan once
-    (an eager checkpoint runs it twice: once to count, once to save).  The
+    (an eager checkpoint runs it twice: once to count, once to save), and
+    the row count comes from an observed metric of the same write.  The
     table lives in the cluster's shared folder, so it survives lost
     executors.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark).rstrip('/')}/marketmart-stage/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    observed = Observation(f"{label}_{uuid.uuid4().hex[:6]}")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path), int(observed.get["rows"])
+
+
+def cut_lineage(df: DataFrame, label: str) -> DataFrame:
+    """``cut_lineage_counted`` without the count."""
+    return cut_lineage_counted(df, label)[0]
 
 
 def fresh_warehouse(spark: SparkSession, name: str) -> str:
