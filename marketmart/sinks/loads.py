@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.schemas import TABLE_SCHEMAS
 from marketmart.sinks.store import LoadResult, TableStore
 
 LOAD_COLUMNS = "table_name string, status string, rows bigint, rows_offered bigint, error string"
@@ -99,3 +100,15 @@ def write_quality_log(store: TableStore, execution_id: str, checks: DataFrame,
         store.append(QUALITY_LOG, rows)
         return store.read_log(QUALITY_LOG).filter(F.col("execution_id") == execution_id)
     return rows.limit(0)
+
+
+def init_tables(store: TableStore) -> list[str]:
+    """Create every warehouse table that does not exist yet, empty, with its
+    fixed schema; tables that exist are left alone, so it is safe to repeat.
+    Returns the names created."""
+    created = []
+    for name, schema in TABLE_SCHEMAS.items():
+        if not store.exists(name):
+            store.replace(name, store.spark.createDataFrame([], schema), allow_empty=True)
+            created.append(name)
+    return created

@@ -172,6 +172,43 @@ class TableStore:
         paths = [f"{self.table_path(name)}/{v}" for v in versions]
         return self.spark.read.parquet(*paths)
 
+    def merged_path(self, name: str) -> str:
+        return f"{self.table_path(name)}/merged"
+
+    def merged_exists(self, name: str) -> bool:
+        fs, p = self._fs(self.merged_path(name))
+        return fs.exists(self._Path(p, _SUCCESS))
+
+    def read_merged(self, name: str) -> DataFrame:
+        """A table maintained by ``upsert``, partition column included."""
+        return self.spark.read.parquet(self.merged_path(name))
+
+    def upsert(self, name: str, updates: DataFrame, merge, partition_col: str) -> int:
+        """Merge ``updates`` into a partitioned table, rewriting only the
+        partitions the updates touch.
+
+        ``merge(old_rows, updates)`` must keep one row per key and be
+        idempotent (merging the same updates again changes nothing), so a
+        batch replayed after a stop converges to the same table.  The
+        touched partition values are few (months of a calendar), so they are
+        collected to prune the read of the old rows; the merged rows are
+        staged in the shared folder first and then written with dynamic
+        partition overwrite, so untouched partitions are never rewritten.
+        Returns the number of partitions written.
+        """
+        path = self.merged_path(name)
+        if not self.merged_exists(name):
+            updates.write.partitionBy(partition_col).parquet(path)
+            return updates.select(partition_col).distinct().count()
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        if not touched:
+            return 0
+        old = self.read_merged(name).filter(F.col(partition_col).isin(touched))
+        merged = cut_lineage(merge(old, updates), f"{name}-merge")
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))
+        return len(touched)
+
     def _remove_own(self, path: str) -> None:
         """Remove a version folder this store created in the current call."""
         fs, p = self._fs(path)

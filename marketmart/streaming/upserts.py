@@ -5,13 +5,14 @@ the static dimensions, and merged into the stored fact with ``foreachBatch``:
 the merge keeps, per key, the later-collected row (with the fact's tie
 rule).  That merge is idempotent and order-free, so a micro-batch replayed
 after a restart from the checkpoint changes nothing, and rows may arrive in
-any order or batch size.  Each merge commits a new table version as one
-unit, so a stop mid-batch leaves the previous version readable.
+any order or batch size.  The stored fact is partitioned by month and a
+batch rewrites only the months it touches.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketmart.operators import facts
@@ -23,14 +24,18 @@ PRICE_TABLE = "fact_daily_price"
 INDICATOR_TABLE = "fact_economic_indicator"
 
 
+MONTH_KEY = "month_key"
+
+
+def _with_month(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(MONTH_KEY, (F.col("date_key") / 100).cast("long"))
+
+
 def _merge_into(store: TableStore, table: str, updates: DataFrame, merge) -> None:
-    if store.exists(table):
-        merged = merge(store.read(table), updates)
-    else:
-        merged = updates
-    result = store.replace(table, merged, allow_empty=True)
-    if result.status != "success":
-        raise RuntimeError(f"upsert into {table} failed: {result.error}")
+    def merged(old: DataFrame, new: DataFrame) -> DataFrame:
+        return _with_month(merge(old.drop(MONTH_KEY), new.drop(MONTH_KEY)))
+
+    store.upsert(table, _with_month(updates), merged, MONTH_KEY)
 
 
 def upsert_price_batch(store: TableStore, bars: DataFrame, dim_symbol: DataFrame,
@@ -50,6 +55,16 @@ def upsert_indicator_batch(store: TableStore, observations: DataFrame, dim_indic
                 facts.merge_indicator_facts)
 
 
+def read_price_fact(store: TableStore) -> DataFrame:
+    """The upserted price fact."""
+    return store.read_merged(PRICE_TABLE).drop(MONTH_KEY)
+
+
+def read_indicator_fact(store: TableStore) -> DataFrame:
+    """The upserted indicator fact."""
+    return store.read_merged(INDICATOR_TABLE).drop(MONTH_KEY)
+
+
 def _stream_source(spark: SparkSession, source_path: str, schema: StructType,
                    files_per_trigger: int) -> DataFrame:
     """A streaming reader over a landed dataset: a folder of files, or one file
