@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketmart.functions.text import strip_ws
+from marketmart.functions.text import sql_strip_ws, strip_ws
 
 # A plain decimal number: optional sign, digits with an optional point and
 # fraction (or a point and digits), optional exponent.  Anything else, such
@@ -33,3 +33,10 @@ def nan_to_null(c: Column | str) -> Column:
 def ratio_minus_one(num: Column, den: Column) -> Column:
     """``num / den - 1``; null when either side is null or the base is zero."""
     return F.try_divide(num, F.nullif(den, F.lit(0.0))) - F.lit(1.0)
+
+
+def sql_number(expr: str) -> str:
+    """DuckDB form of ``coerce_number`` applied to a text expression."""
+    s = sql_strip_ws(expr)
+    return (f"CASE WHEN regexp_full_match({s}, '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?') "
+            f"AND isfinite(TRY_CAST({s} AS DOUBLE)) THEN TRY_CAST({s} AS DOUBLE) END")

@@ -86,3 +86,25 @@ def csv_fields(line: Column | str) -> Column:
 # \s is ASCII only, so Unicode separators and the two other white-space
 # characters are listed.
 SQL_STRIP_WS = "regexp_replace({}, '^[\\s\\p{{Z}}\\x0B\\x85]+|[\\s\\p{{Z}}\\x0B\\x85]+$', '', 'g')"
+
+
+def sql_strip_ws(expr: str) -> str:
+    """DuckDB form of ``strip_ws`` applied to an expression."""
+    return SQL_STRIP_WS.format(expr)
+
+
+def sql_cell_text(expr: str) -> str:
+    """DuckDB form of ``html_text`` applied to an expression."""
+    out = f"regexp_replace({expr}, '<[^>]*>', '', 'g')"
+    for entity, char in HTML_ENTITIES:
+        quoted = char.replace("'", "''")
+        out = f"replace({out}, '{entity}', '{quoted}')"
+    return sql_strip_ws(out)
+
+
+def sql_csv_fields(expr: str) -> str:
+    """DuckDB form of ``csv_fields`` applied to an expression."""
+    raw = f"""regexp_extract_all(',' || {expr}, ',("(?:[^"]|"")*"|[^,]*)', 1)"""
+    return (f"""list_transform({raw}, lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') """
+            f"""AND ends_with(x, '"') THEN replace(substr(x, 2, length(x) - 2), '""', '"') """
+            f"""ELSE x END)""")

@@ -98,3 +98,16 @@ SELECT ('0x' || substr(md5(indicator_code), 1, 15))::BIGINT AS indicator_key, in
        name AS indicator_name, source, unit
 FROM ok WHERE indicator_code IN (SELECT indicator_code FROM ok GROUP BY 1 HAVING count(*) = 1)
 """.replace("{strip}", SQL_STRIP_WS.format("code"))
+
+
+def symbol_dimension_sql(universe: str) -> str:
+    """DuckDB statement of ``dim_symbol`` over a roster relation or subquery."""
+    ticker = "upper(" + SQL_STRIP_WS.format("ticker") + ")"
+    return f"""
+SELECT ('0x' || substr(md5(ticker), 1, 15))::BIGINT AS symbol_key, ticker,
+       min(company_name) AS company_name, min(sector) AS sector, min(market) AS market
+FROM (SELECT {ticker} AS ticker, company_name, sector, coalesce(market, 'US') AS market
+      FROM {universe})
+WHERE length(ticker) > 0
+GROUP BY ticker
+"""
