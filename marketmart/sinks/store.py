@@ -40,17 +40,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint()`` has its reliable shared folder."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def cut_lineage_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
