@@ -56,6 +56,38 @@ def cut_lineage_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     return spark.read.schema(df.schema).parquet(path), int(observed.get["rows"])
 
 
+def cut_lineage_path(df: DataFrame, label: str) -> str:
+    """Write ``df`` once as a Parquet stage table in the shared folder; its path."""
+    spark = df.sparkSession
+    path = f"{shared_folder(spark).rstrip('/')}/marketmart-stage/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return path
+
+
+def staged_exists(spark: SparkSession, path: str) -> bool:
+    """True when a stage table's write was committed (its ``_SUCCESS`` exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_SUCCESS}")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def landed_fingerprint(spark: SparkSession, frames: list[DataFrame]) -> tuple:
+    """Files, sizes and modification times behind some file-based DataFrames.
+
+    Two equal fingerprints mean the same landed bytes, so a table derived
+    from them can be reused.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for df in frames:
+        for f in sorted(df.inputFiles()):
+            p = jvm.org.apache.hadoop.fs.Path(f)
+            status = p.getFileSystem(conf).getFileStatus(p)
+            parts.append((f, status.getLen(), status.getModificationTime()))
+    return tuple(parts)
+
+
 def cut_lineage(df: DataFrame, label: str) -> DataFrame:
     """``cut_lineage_counted`` without the count."""
     return cut_lineage_counted(df, label)[0]
