@@ -26,8 +26,9 @@ _SUCCESS = "_SUCCESS"
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables, ``spark.checkpoint.dir``.
 
-    When the session names none (local runs and tests), a fresh local folder
-    is set as the checkpoint directory and used.
+    When a local session names none, a fresh local folder is set as the
+    checkpoint directory and used.  On a cluster that is an error: each
+    executor would write to a disk the others cannot read.
     """
     conf = spark.sparkContext.getConf()
     folder = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
@@ -35,12 +36,16 @@ def shared_folder(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="marketmart-")
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
-def cut_lineage_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
+def cut_lineage_counted(df: DataFrame, label: str,
+                        compression: str = "snappy") -> tuple[DataFrame, int]:
     """Write ``df`` once as a Parquet table in the shared folder and read it back.
 
     This cuts the lineage like ``checkpoint()``, but computes the plan once
@@ -52,45 +57,14 @@ def cut_lineage_counted(df: DataFrame, label: str) -> tuple[DataFrame, int]:
     spark = df.sparkSession
     path = f"{shared_folder(spark).rstrip('/')}/marketmart-stage/{label}-{uuid.uuid4().hex[:12]}"
     observed = Observation(f"{label}_{uuid.uuid4().hex[:6]}")
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    (df.observe(observed, F.count(F.lit(1)).alias("rows"))
+     .write.option("compression", compression).parquet(path))
     return spark.read.schema(df.schema).parquet(path), int(observed.get["rows"])
 
 
-def cut_lineage_path(df: DataFrame, label: str) -> str:
-    """Write ``df`` once as a Parquet stage table in the shared folder; its path."""
-    spark = df.sparkSession
-    path = f"{shared_folder(spark).rstrip('/')}/marketmart-stage/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
-    return path
-
-
-def staged_exists(spark: SparkSession, path: str) -> bool:
-    """True when a stage table's write was committed (its ``_SUCCESS`` exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{_SUCCESS}")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
-
-
-def landed_fingerprint(spark: SparkSession, frames: list[DataFrame]) -> tuple:
-    """Files, sizes and modification times behind some file-based DataFrames.
-
-    Two equal fingerprints mean the same landed bytes, so a table derived
-    from them can be reused.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for df in frames:
-        for f in sorted(df.inputFiles()):
-            p = jvm.org.apache.hadoop.fs.Path(f)
-            status = p.getFileSystem(conf).getFileStatus(p)
-            parts.append((f, status.getLen(), status.getModificationTime()))
-    return tuple(parts)
-
-
-def cut_lineage(df: DataFrame, label: str) -> DataFrame:
+def cut_lineage(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """``cut_lineage_counted`` without the count."""
-    return cut_lineage_counted(df, label)[0]
+    return cut_lineage_counted(df, label, compression)[0]
 
 
 def fresh_warehouse(spark: SparkSession, name: str) -> str:
