@@ -27,12 +27,15 @@ MIN_WORDS = 30
 
 
 def line_starts(words: Words) -> np.ndarray:
-    """First word of every line or sentence, over all documents of a slice."""
+    """First word of every line or sentence, over all documents of a slice.
+
+    A sentence ends with one of ``.!?`` that does not follow another of them.
+    """
     if not len(words.start):
         return np.zeros(0, np.int64)
     newlines = np.concatenate([[0], np.cumsum(words.data == 10)])
-    last = words.data[words.end - 1]
-    ends = np.isin(last, list(b".!?"))
+    stop = np.isin(words.data, list(b".!?"))
+    ends = stop[words.end - 1] & ~stop[np.maximum(words.end - 2, words.start - 1)]
     new = np.ones(len(words.start), bool)
     new[1:] = ends[:-1] | (newlines[words.start[1:]] > newlines[words.end[:-1]])
     new[words.first[:-1][np.diff(words.first) > 0]] = True
@@ -81,8 +84,9 @@ def _longest_chain(places: list[int]) -> list[int]:
 def common_blocks(earlier: np.ndarray, later: np.ndarray, sizes: np.ndarray, min_words: int) -> list[tuple[int, int]]:
     """Blocks (first line, line after the last) of `later` that `earlier` holds too.
 
-    One alignment keeps the common order; passages that moved or repeat are found by
-    aligning the lines that are left until none match.
+    One alignment keeps the common order and grows each match to the lines around it;
+    passages that moved or repeat are found by aligning the lines that are left until none
+    match.
     """
     left, blocks = np.flatnonzero(np.isin(later, earlier)), []
     holds = {line: i for i, line in enumerate(_numbered(earlier))}
@@ -90,15 +94,21 @@ def common_blocks(earlier: np.ndarray, later: np.ndarray, sizes: np.ndarray, min
         pairs = [(holds[line], int(j)) for line, j in zip(_numbered(later[left]), left) if line in holds]
         if not pairs:
             break
-        chain = [pairs[k] for k in _longest_chain([i for i, _ in pairs])]
-        first = 0
-        for k in range(1, len(chain) + 1):
-            if k == len(chain) or chain[k] != (chain[k - 1][0] + 1, chain[k - 1][1] + 1):
-                begin, end = chain[first][1], chain[k - 1][1] + 1
-                if sizes[begin:end].sum() >= min_words:
-                    blocks.append((begin, end))
-                first = k
-        left = np.setdiff1d(left, [j for _, j in chain])
+        free = np.zeros(len(later), bool)
+        free[left] = True
+        for i, j in (pairs[k] for k in _longest_chain([i for i, _ in pairs])):
+            if not free[j]:
+                continue
+            before, behind = 0, 1
+            while before < min(i, j) and free[j - before - 1] and earlier[i - before - 1] == later[j - before - 1]:
+                before += 1
+            while i + behind < len(earlier) and j + behind < len(later) and free[j + behind] and earlier[i + behind] == later[j + behind]:
+                behind += 1
+            if sizes[j - before:j + behind].sum() >= min_words:
+                blocks.append((j - before, j + behind))
+                free[j - before:j + behind] = False
+            free[j] = False
+        left = np.flatnonzero(free)
     return blocks
 
 
@@ -110,7 +120,7 @@ def _overlapping(lines: DataFrame, min_words: int) -> DataFrame:
               .where("holder <> last").drop("last"))
     ordered = Window.partitionBy("id").orderBy("place")
     runs = (listed.join(shared, "line").where("id <> holder")
-            .withColumn("run", F.col("place") - F.row_number().over(ordered)))
+            .withColumn("run", F.col("place") - F.dense_rank().over(ordered)))
     return (runs.withColumn("total", F.sum("words").over(Window.partitionBy("id", "run")))
             .where(F.col("total") >= min_words).select("id", "holder").distinct())
 
