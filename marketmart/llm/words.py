@@ -114,12 +114,15 @@ class Words:
         return position, value[position]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Words of a slice; `lower` folds A-Z before hashing."""
+def split_words(texts: pa.Array, lower: bool = False, separators: np.ndarray = _IS_SPACE) -> Words:
+    """Words of a slice; `lower` folds A-Z before hashing.
+
+    `separators` says of each of the 256 byte values whether it stands between words.
+    """
     data, offsets = utf8_buffer(texts)
     if lower:
         data = _LOWER[data]
-    letter = np.append(~_IS_SPACE[data], False)
+    letter = np.append(~separators[data], False)
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.concatenate([[False], letter[:-1]])
