@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm.components import connected_components
+from marketmart.llm.joins import sparse_join
 from marketmart.llm.words import byte_slices, mix, split_words
 from marketmart.sinks.store import cut_lineage
 
@@ -156,7 +157,7 @@ def _links(docs: DataFrame, classes: DataFrame, width: int, percent: int, bands:
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     wanted = members.select("doc_id").distinct()
-    sets = (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
+    sets = (sparse_join(docs.select(F.col("doc_id").cast("long"), "text"), wanted, "doc_id", "left_semi")
             .mapInArrow(describe, "doc_id long, shingles binary, signature binary").dropDuplicates(["doc_id"]))
     return members.join(sets, "doc_id").groupBy("bucket", "i", "j").applyInArrow(compare, "a long, b long")
 
