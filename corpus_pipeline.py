@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketmart.llm.decontamination import find_contamination
+from marketmart.llm.joins import sparse_join
 from marketmart.llm.language import UNKNOWN, identify_languages
 from marketmart.llm.line_dedup import remove_repeated_passages
 from marketmart.llm.near_dedup import near_duplicates
@@ -20,7 +21,8 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """Documents whose doc_id is not rejected; those without doc_id stay."""
-    return docs.join(cut_lineage(rejected.select("doc_id").distinct(), "rejected"), "doc_id", "left_anti").select(docs.columns)
+    ids = cut_lineage(rejected.select("doc_id").distinct(), "rejected")
+    return sparse_join(docs, ids, "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

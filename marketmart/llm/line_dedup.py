@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketmart.llm.joins import sparse_join
 from marketmart.llm.words import Words, byte_slices, split_words
 from marketmart.sinks.store import cut_lineage
 
@@ -153,7 +154,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
               .groupBy("id").agg(F.collect_set(F.struct("first", "stop")).alias("blocks")))
     blocks = cut_lineage(blocks, "repeated-blocks")
     own, found = f"{'_'.join(docs.columns)}_id", f"{'_'.join(docs.columns)}_blocks"  # names that no column has
-    joined = docs.withColumn(own, mark).join(blocks.withColumnsRenamed({"id": own, "blocks": found}), own, "left")
+    joined = sparse_join(docs.withColumn(own, mark), blocks.withColumnsRenamed({"id": own, "blocks": found}), own, "left")
     touched = F.col(found).isNotNull()
     cut = joined.withColumn(own, _cut_blocks(F.when(touched, F.col("text")), F.col(found)))
     kept = [F.when(touched, F.col(own)["text"]).otherwise(F.col("text")).alias("text") if name == "text" else F.col(f"`{name}`")
