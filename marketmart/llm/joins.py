@@ -14,7 +14,7 @@ BITS = 1 << 26
 
 
 def sparse_join(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFrame:
-    """Join `rows` with `few` on `key`, as `left`, `left_semi` or `left_anti`.
+    """Join `rows` with `few` on `key`, as `inner`, `left`, `left_semi` or `left_anti`.
 
     A null key matches nothing. `rows` must not have the columns `_bucket`, `_bits`, `_place`.
     """
@@ -26,6 +26,6 @@ def sparse_join(rows: DataFrame, few: DataFrame, key: str, how: str) -> DataFram
     byte = F.conv(F.hex(F.expr("substring(_bits, CAST(_place DIV 8 AS INT) + 1, 1)")), 16, 10).cast("int")
     possible = F.coalesce(byte.bitwiseAND(F.expr("shiftleft(1, CAST(_place % 8 AS INT))")) != 0, F.lit(False))
     near = marked.where(possible).select(rows.columns).join(few, key, how)
-    if how == "left_semi":
+    if how in ("inner", "left_semi"):
         return near
     return near.unionByName(marked.where(~possible).select(rows.columns), allowMissingColumns=True)

@@ -117,10 +117,10 @@ def _overlapping(lines: DataFrame, min_words: int) -> DataFrame:
     """Pairs (id, holder): documents with a run of shared lines, and the first holder of each."""
     listed = lines.select("id", "sizes", F.posexplode("lines").alias("place", "line")).select(
         "id", "place", "line", F.get("sizes", F.col("place")).alias("words"))
-    shared = (listed.groupBy("line").agg(F.min("id").alias("holder"), F.max("id").alias("last"))
-              .where("holder <> last").drop("last"))
+    shared = cut_lineage(listed.groupBy("line").agg(F.min("id").alias("holder"), F.count(F.lit(1)).alias("times"))
+                         .where("times > 1").drop("times"), "shared-lines")
     ordered = Window.partitionBy("id").orderBy("place")
-    runs = (listed.join(shared, "line").where("id <> holder")
+    runs = (sparse_join(listed, shared, "line", "inner").where("id <> holder")
             .withColumn("run", F.col("place") - F.dense_rank().over(ordered)))
     return (runs.withColumn("total", F.sum("words").over(Window.partitionBy("id", "run")))
             .where(F.col("total") >= min_words).select("id", "holder").distinct())

@@ -5,7 +5,7 @@ from marketmart.llm import joins
 
 
 @pytest.mark.parametrize("bits", [1 << 26, 8])
-@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_same_rows_as_an_ordinary_join(spark, monkeypatch, bits, how):
     monkeypatch.setattr(joins, "BITS", bits)
     rows = spark.createDataFrame([(i % 500, str(i)) for i in range(1000)] + [(None, "x")], "k long, t string")
@@ -15,4 +15,4 @@ def test_same_rows_as_an_ordinary_join(spark, monkeypatch, bits, how):
     assert found.columns == expected.columns
     assert sorted(found.collect(), key=key) == sorted(expected.collect(), key=key)
     empty = joins.sparse_join(rows, few.limit(0), "k", how)
-    assert empty.count() == (0 if how == "left_semi" else 1001)
+    assert empty.count() == (0 if how in ("inner", "left_semi") else 1001)
