@@ -47,24 +47,26 @@ def decode_values(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 def _tokenized(docs: DataFrame, tokenizer: str | None) -> DataFrame:
-    """Ids of every document as a coded row, and per task the count of each id (doc_id null)."""
+    """Ids of every document, two or four bytes each, and per task a row with the count of each id."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_tokens", "control", "data", "counts"]
+        names = ["doc_id", "n_tokens", "data", "counts"]
         path, counts = vocabulary_path(tokenizer), np.zeros(0, np.int64)
         for batch in batches:
             for row, ids, offsets in token_slices(batch["text"], path):
                 seen = np.bincount(ids, minlength=len(counts))
                 seen[:len(counts)] += counts
                 counts = seen
-                coded = [encode_values(ids[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+                plain = ids.astype("<u2" if len(counts) <= 1 << 16 else "<u4")
+                size = plain.itemsize
+                data = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets * size), pa.py_buffer(plain)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(row, len(coded)), pa.array(np.diff(offsets)), pa.array([c for c, _ in coded], pa.binary()),
-                     pa.array([d for _, d in coded], pa.binary()), pa.nulls(len(coded), pa.list_(pa.int64()))], names)
-        yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([None], pa.int64()), pa.array([None], pa.binary()),
-                                          pa.array([None], pa.binary()), pa.array([counts], pa.list_(pa.int64()))], names)
+                    [batch["doc_id"].slice(row, len(data)), pa.array(np.diff(offsets)), data.cast(pa.binary()),
+                     pa.nulls(len(data), pa.list_(pa.int64()))], names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
+                                          pa.array([counts], pa.list_(pa.int64()))], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        encode, "doc_id long, n_tokens long, control binary, data binary, counts array<long>")
+        encode, "doc_id long, n_tokens long, data binary, counts array<long>")
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None) -> None:
@@ -84,7 +86,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
     rank[by_rank] = np.arange(len(by_rank))
 
     def block(start: int, rows: list[tuple]) -> pa.RecordBatch:
-        ids = np.concatenate([decode_values(control, data, n) for _, n, control, data in rows])
+        ids = np.concatenate([np.frombuffer(data, f"<u{len(data) // n}") for _, n, data in rows])
         control, data = encode_values(rank[ids])
         return pa.RecordBatch.from_arrays(
             [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([start], pa.int64()),
@@ -95,7 +97,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None)
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held, start = [], 0, 0
         for batch in batches:
-            for row in zip(*(batch[name].to_pylist() for name in ("doc_id", "n_tokens", "control", "data"))):
+            for row in zip(*(batch[name].to_pylist() for name in ("doc_id", "n_tokens", "data"))):
                 rows.append(row)
                 held += row[1]
                 if held >= BLOCK_TOKENS:
