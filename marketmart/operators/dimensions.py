@@ -88,6 +88,14 @@ def dim_indicator(seed: DataFrame) -> DataFrame:
     )
 
 
+def required_dim_indicator(seed: DataFrame) -> DataFrame:
+    """``dim_indicator``; a seed without any accepted entry is an error."""
+    dimension = dim_indicator(seed)
+    if dimension.isEmpty():
+        raise ValueError("the indicator seed has no usable entry; see seed_rejections for the reasons")
+    return dimension
+
+
 # DuckDB statement of the indicator dimension over the landed seed.
 INDICATOR_DIMENSION_SQL = """
 WITH e AS (

@@ -50,12 +50,13 @@ def load_report(spark: SparkSession, results: list[LoadResult]) -> DataFrame:
     return spark.createDataFrame([r.as_row() for r in results], LOAD_COLUMNS)
 
 
-def reconcile(spark: SparkSession, result: LoadResult) -> DataFrame:
-    """Rows offered against rows written for one load; a mismatch is only a
+def reconcile(store: TableStore, result: LoadResult) -> DataFrame:
+    """Rows offered against rows in the target after one load; a mismatch is only a
     warning (``consistent`` false), the load status stays as it was."""
-    return spark.createDataFrame(
-        [(result.table_name, result.rows_offered, result.rows, result.status,
-          result.rows_offered == result.rows)],
+    held = store.read(result.table_name).count() if store.exists(result.table_name) else 0
+    return store.spark.createDataFrame(
+        [(result.table_name, result.rows_offered, held, result.status,
+          result.rows_offered == held)],
         "table_name string, rows_offered bigint, rows_written bigint, status string, "
         "consistent boolean")
 

@@ -7,7 +7,10 @@ interrupted write therefore never replaces the old contents, and a rerun
 simply commits a newer version.  Files are listed through the Hadoop
 FileSystem API, so the same code runs on HDFS, object stores or local disk.
 
-Older versions are kept; their retention is left to the operator.
+An upsert commits a version that holds only the months it touches.  Readers
+take the newest rebuild and, month by month, the newest upsert after it, so
+rebuilds and upserts keep one table.  Nothing is deleted to make room for new
+data.  Older versions are kept; their retention is left to the operator.
 """
 
 from __future__ import annotations
@@ -15,12 +18,20 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _SUCCESS = "_SUCCESS"
+_PARTIAL = "-months"
+MONTH_KEY = "month_key"
+
+
+def month_of(date_key: str = "date_key") -> Column:
+    """The month of a yyyymmdd key, as yyyymm."""
+    return F.floor(F.col(date_key) / 100).cast("long")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,6 +106,7 @@ class TableStore:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self.after_change: Callable[[str], None] = lambda table: None
 
     def _fs(self, path: str):
         p = self._Path(path)
@@ -116,19 +128,35 @@ class TableStore:
                     out.append(child.getName())
         return sorted(out)
 
-    def current_path(self, name: str) -> str | None:
-        versions = self.versions(name)
-        return f"{self.table_path(name)}/{versions[-1]}" if versions else None
-
     def exists(self, name: str) -> bool:
-        return self.current_path(name) is not None
+        return bool(self.versions(name))
+
+    def _months(self, path: str) -> set[int]:
+        """Months that an upsert's version holds, from its folder names."""
+        fs, p = self._fs(path)
+        names = [status.getPath().getName() for status in fs.listStatus(p)]
+        return {int(n.partition("=")[2]) for n in names if n.startswith(f"{MONTH_KEY}=")}
 
     def read(self, name: str) -> DataFrame:
-        """The newest committed version of a table."""
-        path = self.current_path(name)
-        if path is None:
+        """The table as last committed: the newest rebuild with later upserts over it."""
+        versions = self.versions(name)
+        whole = [v for v in versions if not v.endswith(_PARTIAL)]
+        if not whole:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(path)
+        base = self.spark.read.parquet(f"{self.table_path(name)}/{whole[-1]}")
+        taken, parts = set(), []
+        for version in reversed(versions[versions.index(whole[-1]) + 1:]):
+            path = f"{self.table_path(name)}/{version}"
+            months = self._months(path) - taken
+            if months:
+                parts.append(self.spark.read.schema(base.schema).parquet(
+                    *[f"{path}/{MONTH_KEY}={month}" for month in sorted(months)]))
+                taken |= months
+        if taken:
+            base = base.filter(~month_of().isin(sorted(taken)))
+        for part in parts:
+            base = base.unionByName(part)
+        return base
 
     def _new_version(self, name: str) -> str:
         return f"{self.table_path(name)}/v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -137,24 +165,34 @@ class TableStore:
         """Replace a table with ``df`` as one unit.
 
         Without ``allow_empty`` an empty batch writes nothing ('skipped') and
-        the old contents stay.  A failed write returns 'failure' with the
-        error text instead of raising; the old contents stay.  Rows offered
-        are counted while writing (an observed metric, not a second pass),
-        rows written by reading the committed version back.
+        the old contents stay.  A batch that fails, while being computed or
+        written, returns 'failure' with the whole error text instead of
+        raising; the old contents stay.  Rows offered are counted while
+        writing (an observed metric, not a second pass), rows written by
+        reading the committed version back.
         """
-        if not allow_empty and df.isEmpty():
-            return LoadResult(name, "skipped", 0, 0)
         path = self._new_version(name)
         observed = Observation(f"offered_{name}_{uuid.uuid4().hex[:6]}")
         try:
+            if not allow_empty and df.isEmpty():
+                return LoadResult(name, "skipped", 0, 0)
             df.observe(observed, F.count(F.lit(1)).alias("rows")).write.parquet(path)
             offered = int(observed.get["rows"])
+            written = self.spark.read.schema(df.schema).parquet(path).count()
         except Exception as exc:  # the load reports its failure instead of raising
             self._remove_own(path)
-            return LoadResult(name, "failure", 0, 0, f"{type(exc).__name__}: {exc}"[:2000])
-        written = self.spark.read.schema(df.schema).parquet(path).count()
+            return LoadResult(name, "failure", 0, self._offered(df), f"{type(exc).__name__}: {exc}")
+        self.after_change(name)
         return LoadResult(name, "success", written, offered)
 
+    @staticmethod
+    def _offered(df: DataFrame) -> int:
+        """Rows of a batch whose write failed; 0 when they cannot be counted either."""
+        try:
+            return df.count()
+        except Exception:  # the batch itself is what failed
+            return 0
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to a log table (one committed folder per append)."""
         df.write.parquet(self._new_version(name))
@@ -167,42 +205,30 @@ class TableStore:
         paths = [f"{self.table_path(name)}/{v}" for v in versions]
         return self.spark.read.parquet(*paths)
 
-    def merged_path(self, name: str) -> str:
-        return f"{self.table_path(name)}/merged"
-
-    def merged_exists(self, name: str) -> bool:
-        fs, p = self._fs(self.merged_path(name))
-        return fs.exists(self._Path(p, _SUCCESS))
-
-    def read_merged(self, name: str) -> DataFrame:
-        """A table maintained by ``upsert``, partition column included."""
-        return self.spark.read.parquet(self.merged_path(name))
-
-    def upsert(self, name: str, updates: DataFrame, merge, partition_col: str) -> int:
-        """Merge ``updates`` into a partitioned table, rewriting only the
-        partitions the updates touch.
+    def upsert(self, name: str, updates: DataFrame,
+               merge: Callable[[DataFrame, DataFrame], DataFrame]) -> int:
+        """Merge ``updates`` into a table with a ``date_key``, writing only the
+        months they touch.
 
         ``merge(old_rows, updates)`` must keep one row per key and be
-        idempotent (merging the same updates again changes nothing), so a
-        batch replayed after a stop converges to the same table.  The
-        touched partition values are few (months of a calendar), so they are
-        collected to prune the read of the old rows; the merged rows are
-        staged in the shared folder first and then written with dynamic
-        partition overwrite, so untouched partitions are never rewritten.
-        Returns the number of partitions written.
+        idempotent, so a batch replayed after a stop converges to the same
+        table.  The updates are computed once, into the shared folder; their
+        months (bounded by the calendar) are collected to prune the old rows.
+        The merged months are committed as a version of their own, so a stop at
+        any point leaves the table as it was.  Returns the number of months.
         """
-        path = self.merged_path(name)
-        if not self.merged_exists(name):
-            updates.write.partitionBy(partition_col).parquet(path)
-            return updates.select(partition_col).distinct().count()
-        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-        if not touched:
+        if not self.exists(name):
+            self.replace(name, updates.limit(0), allow_empty=True)
+        updates = cut_lineage(updates, f"{name}-updates")
+        months = [r[0] for r in updates.select(month_of()).distinct().collect()]
+        if not months:
             return 0
-        old = self.read_merged(name).filter(F.col(partition_col).isin(touched))
-        merged = cut_lineage(merge(old, updates), f"{name}-merge")
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(path))
-        return len(touched)
+        stored = self.read(name)
+        merged = merge(stored.filter(month_of().isin(months)), updates).select(stored.columns)
+        (merged.withColumn(MONTH_KEY, month_of()).repartition(MONTH_KEY)
+         .write.partitionBy(MONTH_KEY).parquet(self._new_version(name) + _PARTIAL))
+        self.after_change(name)
+        return len(months)
 
     def _remove_own(self, path: str) -> None:
         """Remove a version folder this store created in the current call."""

@@ -5,8 +5,8 @@ the static dimensions, and merged into the stored fact with ``foreachBatch``:
 the merge keeps, per key, the later-collected row (with the fact's tie
 rule).  That merge is idempotent and order-free, so a micro-batch replayed
 after a restart from the checkpoint changes nothing, and rows may arrive in
-any order or batch size.  The stored fact is partitioned by month and a
-batch rewrites only the months it touches.
+any order or batch size.  A batch rewrites only the months it touches; as rows
+arrive in no order, a micro-batch takes many files by default.
 """
 
 from __future__ import annotations
@@ -24,26 +24,12 @@ PRICE_TABLE = "fact_daily_price"
 INDICATOR_TABLE = "fact_economic_indicator"
 
 
-MONTH_KEY = "month_key"
-
-
-def _with_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(MONTH_KEY, (F.col("date_key") / 100).cast("long"))
-
-
-def _merge_into(store: TableStore, table: str, updates: DataFrame, merge) -> None:
-    def merged(old: DataFrame, new: DataFrame) -> DataFrame:
-        return _with_month(merge(old.drop(MONTH_KEY), new.drop(MONTH_KEY)))
-
-    store.upsert(table, _with_month(updates), merged, MONTH_KEY)
-
-
 def upsert_price_batch(store: TableStore, bars: DataFrame, dim_symbol: DataFrame,
                        dim_date: DataFrame, settings: Settings) -> None:
     """Merge one batch of landed bars into the stored price fact."""
     raw = prepare_price_batch(bars, settings.run_ts)
     keyed = facts.keyed_prices(raw, dim_symbol, dim_date, settings.max_dim_broadcast_rows)
-    _merge_into(store, PRICE_TABLE, facts.price_fact_rows(keyed), facts.merge_price_facts)
+    store.upsert(PRICE_TABLE, facts.price_fact_rows(keyed), facts.merge_price_facts)
 
 
 def upsert_indicator_batch(store: TableStore, observations: DataFrame, dim_indicator: DataFrame,
@@ -51,18 +37,17 @@ def upsert_indicator_batch(store: TableStore, observations: DataFrame, dim_indic
     """Merge one batch of landed observations into the stored indicator fact."""
     raw = facts.raw_indicator_batch(observations)
     keyed = facts.keyed_indicators(raw, dim_indicator, dim_date, settings.max_dim_broadcast_rows)
-    _merge_into(store, INDICATOR_TABLE, facts.indicator_fact_rows(keyed),
-                facts.merge_indicator_facts)
+    store.upsert(INDICATOR_TABLE, facts.indicator_fact_rows(keyed), facts.merge_indicator_facts)
 
 
 def read_price_fact(store: TableStore) -> DataFrame:
     """The upserted price fact."""
-    return store.read_merged(PRICE_TABLE).drop(MONTH_KEY)
+    return store.read(PRICE_TABLE)
 
 
 def read_indicator_fact(store: TableStore) -> DataFrame:
     """The upserted indicator fact."""
-    return store.read_merged(INDICATOR_TABLE).drop(MONTH_KEY)
+    return store.read(INDICATOR_TABLE)
 
 
 def _stream_source(spark: SparkSession, source_path: str, schema: StructType,
@@ -91,7 +76,7 @@ def _run(spark: SparkSession, source_path: str, schema: StructType, checkpoint:
 
 def price_stream_upsert(spark: SparkSession, source_path: str, schema: StructType,
                         store: TableStore, dim_symbol: DataFrame, dim_date: DataFrame,
-                        checkpoint: str, settings: Settings, files_per_trigger: int = 1) -> None:
+                        checkpoint: str, settings: Settings, files_per_trigger: int = 1000) -> None:
     """Stream landed bars from ``source_path`` into the stored price fact.
 
     Runs until the files present have been processed (``availableNow``); a
@@ -105,7 +90,7 @@ def price_stream_upsert(spark: SparkSession, source_path: str, schema: StructTyp
 def indicator_stream_upsert(spark: SparkSession, source_path: str, schema: StructType,
                             store: TableStore, dim_indicator: DataFrame, dim_date: DataFrame,
                             checkpoint: str, settings: Settings,
-                            files_per_trigger: int = 1) -> None:
+                            files_per_trigger: int = 1000) -> None:
     """Stream landed observations from ``source_path`` into the stored indicator fact."""
     _run(spark, source_path, schema, checkpoint,
          lambda batch: upsert_indicator_batch(store, batch, dim_indicator, dim_date, settings),
