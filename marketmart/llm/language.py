@@ -25,6 +25,7 @@ from marketmart.llm.words import Words, byte_slices, mix, split_words
 
 FEATURE_BITS = 17
 BLOCK = 64
+SLICE_BYTES = 1 << 19
 UNKNOWN = "und"
 #: All ASCII characters but letters stand between words.
 _NOT_LETTER = np.arange(256) < 128
@@ -196,7 +197,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, per_language: int =
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in byte_slices(batch["text"]):
+            for row, texts in byte_slices(batch["text"], SLICE_BYTES):
                 lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
                 best, score = np.full(len(texts), -1), np.zeros(len(texts))
                 if field.languages:

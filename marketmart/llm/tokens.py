@@ -17,10 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from marketmart.llm.words import byte_slices
+
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 WORDS_PER_CALL = 4096
-SLICE_TOKENS = 2_000_000
+SLICE_BYTES = 12 << 20
+SLICE_TOKENS = 1_000_000
 KNOWN_WORDS = 1_000_000
 #: Letters with ASCII punctuation behind them: one piece of letters, then one of punctuation.
 _PLAIN_WORD = r"^\p{L}+[!-/:-@\[-`{-~]*$"
@@ -119,6 +122,12 @@ def token_slices(texts: pa.Array, path: str) -> Iterator[tuple[int, np.ndarray,
 
     A null text is empty. Slices hold about SLICE_TOKENS ids, or one longer document.
     """
+    for first, part in byte_slices(texts, SLICE_BYTES):
+        for row, ids, offsets in _token_slices(part, path):
+            yield first + row, ids, offsets
+
+
+def _token_slices(texts: pa.Array, path: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     split = pc.ascii_split_whitespace(pc.fill_null(texts, "").cast(pa.large_string()))
     first = split.offsets.to_numpy() - split.offsets[0].as_py() if len(split) else np.zeros(1, np.int64)
     found = split.flatten().dictionary_encode()
