@@ -25,7 +25,7 @@ from marketmart.llm.words import Words, byte_slices, mix, split_words
 
 FEATURE_BITS = 17
 BLOCK = 64
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = (1 << 19) - 1
 UNKNOWN = "und"
 #: All ASCII characters but letters stand between words.
 _NOT_LETTER = np.arange(256) < 128

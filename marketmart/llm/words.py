@@ -7,6 +7,7 @@ U+0009 to U+000D); a word never crosses a document.
 """
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -15,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = (1 << 20) - 1
 _BASE = 0x9E3779B97F4A7C15 | 1
+_LIBC = ctypes.CDLL(None)
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -51,6 +53,13 @@ def utf8_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system; Spark keeps Python workers for later stages."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_LIBC, "malloc_trim"):
+        _LIBC.malloc_trim(0)
+
+
 def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of a column of about `size` bytes, with their first row.
 
@@ -63,6 +72,7 @@ def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
         last = min(max(last, first + 1), len(texts))
         yield first, texts.slice(first, last - first)
         first = last
+    _release_memory()
 
 
 def per_document(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
