@@ -62,28 +62,18 @@ def test_html_text(spark):
 
 
 def test_raw_to_fact_keeps_latest_roster_calendar_rows(spark):
-    def t(h, m):
-        return dt.datetime(2026, 1, 2, h, m, tzinfo=UTC)
+    def bar(symbol, date, close, hour):
+        return (symbol, date, 2.0, 3.0, 1.0, close, None, 10, "yfinance", dt.datetime(2024, 5, 9, hour, tzinfo=UTC))
 
     bars = spark.createDataFrame([
-        (" aapl ", "2026-01-02", 1.0, 1.0, 1.0, 185.2, None, 50_000_000, "yfinance", t(9, 5)),
-        ("AAPL", "2026-01-02", 1.0, 1.0, 1.0, 185.0, None, 50_000_000, "yfinance", t(9, 0)),
-        ("XYZ", "2026-01-02", 1.0, 1.0, 1.0, 10.0, None, 100, "yfinance", t(9, 0)),
-        (None, "2026-01-05", 1.0, 1.0, 1.0, 50.0, None, 999, "yfinance", t(9, 0)),
-        ("MSFT", "2026-01-03", 1.0, 1.0, 1.0, -5.0, None, 30_000_000, "yfinance", t(9, 0)),
-        ("MSFT", "2019-12-31", 1.0, 1.0, 1.0, 5.0, None, 1, "yfinance", t(9, 0)),
-    ], RAW_SCHEMA)
-    universe = spark.createDataFrame([("AAPL", "Apple", "Tech", None), ("MSFT", "Msft", None, "US")],
-                                     "ticker string, company_name string, sector string, "
-                                     "market string")
-    dim_symbol = dimensions.dim_symbol(universe)
-    dim_date = dimensions.dim_date(spark, "2020-01-01", "2026-07-08")
-    raw = cleaning.prepare_price_batch(bars)
-    fact = facts.fact_daily_price(raw, dim_symbol, dim_date, dt.datetime.now(UTC))
-    rows = {r.date_key: r for r in fact.collect()}
-    assert set(rows) == {20260102, 20260103}
-    assert rows[20260102].close_price == 185.2
-    assert rows[20260103].close_price == -5.0
+        bar("QQA", "2024-05-06", 2.0, 7), bar("qqa\t", "2024-05-06", 2.5, 8), bar("QQA", "2024-05-06", 2.25, 6),
+        bar("QQB", "2024-05-07", 0.0, 7), bar("QQZ", "2024-05-07", 4.0, 7), bar(None, "2024-05-08", 4.0, 7),
+        bar("QQB", "2018-05-08", 4.0, 7)], RAW_SCHEMA)
+    universe = spark.createDataFrame([("QQA", "First", "Energy", None), ("QQB", "Second", None, "US")],
+                                     "ticker string, company_name string, sector string, market string")
+    fact = facts.fact_daily_price(cleaning.prepare_price_batch(bars), dimensions.dim_symbol(universe),
+                                  dimensions.dim_date(spark, "2020-01-01", "2026-07-08"), dt.datetime.now(UTC))
+    assert {r.date_key: r.close_price for r in fact.collect()} == {20240506: 2.5, 20240507: 0.0}
 
 
 def test_newer_null_close_wins_but_older_indicator_value_wins(spark):
