@@ -3,8 +3,8 @@
 Running text repeats its words, and the word-level tokenizer used here never joins
 characters across white space. So the distinct words of a batch are encoded once,
 many in one call, and every document's ids are gathered from them by array lookup.
-Words stay known to a Python worker up to a fixed number, as the next batch has most of
-them again. The ids are those of encoding each whole text.
+Words that come more than once stay known to a Python worker up to a fixed number, as the
+next batch has most of them again. The ids are those of encoding each whole text.
 """
 from __future__ import annotations
 
@@ -22,9 +22,9 @@ from marketmart.llm.words import byte_slices
 END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 WORDS_PER_CALL = 4096
-SLICE_BYTES = 12 << 20
-SLICE_TOKENS = 1_000_000
-KNOWN_WORDS = 1_000_000
+SLICE_BYTES = 4 << 20
+SLICE_TOKENS = 500_000
+KNOWN_WORDS = 250_000
 #: Letters with ASCII punctuation behind them: one piece of letters, then one of punctuation.
 _PLAIN_WORD = r"^\p{L}+[!-/:-@\[-`{-~]*$"
 _PUNCTUATED = r"[!-/:-@\[-`{-~]$"
@@ -95,23 +95,30 @@ def _spans(begin: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 class KnownWords:
-    """Ids of the words that this process has encoded before, at most KNOWN_WORDS."""
+    """Ids of repeated words that this process has encoded before, at most KNOWN_WORDS."""
 
     def __init__(self, path: str):
         self.path, self.words = path, pa.array([], pa.large_string())
         self.ids, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
-    def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A table of ids, and where in it the ids of each word begin and how many they are."""
+    def look_up(self, words: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A table of ids, and where in it the ids of each word begin and how many they are.
+
+        `counts` says how often each word comes; those that come once are not remembered.
+        """
         place = pc.index_in(words, value_set=self.words)
-        fresh = words.filter(pc.is_null(place))
+        unknown = pc.is_null(place)
+        fresh = words.filter(unknown)
         ids, lengths = encode_words(fresh, self.path)
-        ids, lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
         row = pc.fill_null(place, -1).to_numpy().astype(np.int64)
         row[row < 0] = len(self.words) + np.arange(len(fresh))
-        if len(self.words) + len(fresh) <= KNOWN_WORDS:
-            self.words, self.ids, self.lengths = pa.concat_arrays([self.words, fresh]), ids, lengths
-        return ids, (np.cumsum(lengths) - lengths)[row], lengths[row]
+        table, sizes = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
+        repeated = counts[unknown.to_numpy(zero_copy_only=False)] > 1
+        if len(self.words) + repeated.sum() <= KNOWN_WORDS:
+            self.words = pa.concat_arrays([self.words, fresh.filter(pa.array(repeated))])
+            self.ids = np.concatenate([self.ids, ids[np.repeat(repeated, lengths)]])
+            self.lengths = np.concatenate([self.lengths, lengths[repeated]])
+        return table, (np.cumsum(sizes) - sizes)[row], sizes[row]
 
 
 _known_words = lru_cache(maxsize=1)(KnownWords)
@@ -132,7 +139,7 @@ def _token_slices(texts: pa.Array, path: str) -> Iterator[tuple[int, np.ndarray,
     first = split.offsets.to_numpy() - split.offsets[0].as_py() if len(split) else np.zeros(1, np.int64)
     found = split.flatten().dictionary_encode()
     codes = found.indices.to_numpy()
-    ids, begin, lengths = _known_words(path).look_up(found.dictionary)
+    ids, begin, lengths = _known_words(path).look_up(found.dictionary, np.bincount(codes, minlength=len(found.dictionary)))
     ids, begin, lengths = np.append(ids, np.uint32(END_ID)), np.append(begin, len(ids)), np.append(lengths, 1)
     per_word = np.zeros(len(codes) + 1, np.int64)
     np.cumsum(lengths[codes], out=per_word[1:])
