@@ -38,9 +38,3 @@ class Settings:
     trading_days_per_year: int = 252
     run_ts: dt.datetime = field(default_factory=utc_now)
     max_dim_broadcast_rows: int = 2_000_000
-
-    def calendar_days(self) -> int:
-        """Number of days in the calendar, the proven bound of every per-date table."""
-        start = dt.date.fromisoformat(self.calendar_start)
-        end = dt.date.fromisoformat(self.calendar_end)
-        return max((end - start).days + 1, 0)

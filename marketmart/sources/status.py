@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketmart.functions.text import normalize_ticker
-from marketmart.operators.roster import any_layout_rows
+from marketmart.sources.holdings import FUND_LAYOUTS, header_first_lines, preamble_lines
 from marketmart.sources.indicators import ingest_indicator_series
 from marketmart.sources.prices import payload_outcomes
 from marketmart.sources.roster_html import parse_pages
@@ -47,11 +47,30 @@ def indicator_status(observations: DataFrame, seed: DataFrame, start: str | None
                          *_outcome(ok, F.col("n"), F.lit("no data")))
 
 
+def holdings_outcomes(files: DataFrame) -> DataFrame:
+    """``file_id, index_source, fund, parsed, n`` (roster rows) of every holdings file.
+
+    Each file is parsed once, by its fund's layout. A repeated row keeps its own outcome.
+    """
+    numbered = files.withColumn(
+        "file_id", F.struct("file_id", F.monotonically_increasing_id().alias("row")))
+    layout = {name: F.col("fund").isin(*[f for f, used in FUND_LAYOUTS.items() if used == name])
+              for name in ("preamble", "header_first")}
+    keys = ["file_id", "index_source", "fund"]
+    lines = (preamble_lines(numbered.filter(layout["preamble"]))
+             .unionByName(header_first_lines(numbered.filter(layout["header_first"]))))
+    known = lines.groupBy(*keys).agg(
+        F.bool_or(F.coalesce("parsed", F.lit(False))).alias("parsed"), F.count_if("keep").alias("n"))
+    other = numbered.filter(~F.coalesce(F.col("fund").isin(*FUND_LAYOUTS), F.lit(False))).select(
+        *keys, F.lit(False).alias("parsed"), F.lit(0).cast("long").alias("n"))
+    return known.unionByName(other).withColumn("file_id", F.col("file_id.file_id"))
+
+
 def roster_status(pages: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per roster page and configured holdings file.
+    """One row per roster page and holdings file.
 
-    Success when the document yields a parsed table (rows may be 0); a file
-    of a fund without a configured layout is read with either layout.
+    Success when the document yields a parsed table (rows may be 0). The fund
+    alone decides a file's layout; a file of any other fund is a failure.
     """
     page_rows = parse_pages(pages).select(
         "page_id", "index_source", "parsed",
@@ -62,11 +81,12 @@ def roster_status(pages: DataFrame, files: DataFrame) -> DataFrame:
         F.col("page_id").cast("long").alias("ref"),
         *_outcome(F.col("parsed"), F.col("n"), F.lit("no roster table on the page")))
 
-    flags = files.select("file_id", "index_source").join(any_layout_rows(files), "file_id")
-    file_out = flags.select(
+    file_out = holdings_outcomes(files).select(
         F.lit("roster").alias("kind"), F.col("index_source").alias("item"),
         F.col("file_id").cast("long").alias("ref"),
-        *_outcome(F.col("parsed"), F.col("n"), F.lit("no holdings header in the file")))
+        *_outcome(F.col("parsed"), F.col("n"), F.when(
+            F.col("fund").isin(*FUND_LAYOUTS), F.lit("no holdings header in the file"))
+            .otherwise(F.lit("no layout is known for the fund"))))
     return page_out.unionByName(file_out)
 
 
