@@ -27,20 +27,18 @@ PRICE_PRECEDENCE = ["collected_at", *PRICE_MEASURES, "volume"]
 
 
 def prepare_price_batch(bars: DataFrame, run_ts: dt.datetime | None = None,
-                        date_col: str = "trade_date", nan_as_null: bool = True) -> DataFrame:
+                        date_col: str = "trade_date") -> DataFrame:
     """Landed price rows in raw-table form.
 
-    ``date`` is the strict parse of ``date_col``; NaN measures become null
-    (unless ``nan_as_null`` is false); ``collected_at`` is kept when present,
-    else stamped with ``run_ts``, and ``source`` is kept.
+    ``date`` is the strict parse of ``date_col``; NaN measures become null;
+    ``collected_at`` is kept when present, else stamped with ``run_ts``, and ``source`` is kept.
     """
     cols = set(bars.columns)
     collected = F.col("collected_at") if "collected_at" in cols else F.lit(run_ts).cast("timestamp")
-    measure = nan_to_null if nan_as_null else F.col
     return bars.select(
         "symbol",
         parse_iso_date(date_col).alias("date"),
-        *[measure(c).alias(c) for c in PRICE_MEASURES],
+        *[nan_to_null(c).alias(c) for c in PRICE_MEASURES],
         F.col("volume").cast("long").alias("volume"),
         "source",
         collected.alias("collected_at"),
@@ -116,12 +114,6 @@ SELECT ticker, date, open, high, low, close, adj_close, volume, collected_at FRO
 WHERE rn = 1
 """
 
-CLEAN_KEYS_SQL = f"""
-SELECT {_SQL_TICKER} AS ticker, {_SQL_DATE} AS date, open, high, low, close, adj_close, volume,
-       collected_at
-FROM daily_bars WHERE symbol IS NOT NULL AND {_SQL_DATE} IS NOT NULL
-"""
-
 EFFECTIVE_PRICES_SQL = f"""
 SELECT ticker, date, collected_at, coalesce(adj_close, close) AS px FROM ({CLEAN_PRICES_SQL})
 """
