@@ -26,6 +26,8 @@ class Settings:
     lags: row offsets of the daily, weekly and monthly returns.
     trading_days_per_year: annualisation factor of the risk mart.
     run_ts: the load time stamped on facts and raw rows (aware, UTC).
+    roster_sources: the enabled indexes, each with the fund whose holdings files
+        list it, or None for its constituent pages.
     max_dim_broadcast_rows: largest dimension joined by broadcast; a larger
         one is joined by a shuffle join instead.
     """
@@ -37,4 +39,6 @@ class Settings:
     lags: tuple[int, int, int] = (1, 5, 21)
     trading_days_per_year: int = 252
     run_ts: dt.datetime = field(default_factory=utc_now)
+    roster_sources: dict[str, str | None] = field(
+        default_factory=lambda: {"SP500": "CORE500", "NASDAQ100": "TECH100"})
     max_dim_broadcast_rows: int = 2_000_000
