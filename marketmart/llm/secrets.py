@@ -4,7 +4,7 @@ Assignments to secret names, access keys and long hexadecimal strings are found
 A value in another credential context (``login: ...``, ``the passphrase is ...``) is judged
 by a guess cost: the cheapest way to build it from common words, dates, repeats, keyboard
 walks and single characters, by dynamic programming over its positions. Values that are
-expensive to guess are secrets; words and placeholders are not.
+expensive to guess, in all or for their length, are secrets; words and placeholders are not.
 """
 from __future__ import annotations
 
@@ -34,6 +34,9 @@ KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
 _NEXT = {(a, b) for row in KEYBOARD for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
 _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:(?:19|20)\d\d)")
 LONGEST_WORD = 24
+SHORTEST_VALUE = 8
+#: Guess cost per character from which a short value counts; random ones come close to 1.
+MIN_COST_PER_CHARACTER = 0.8
 
 
 @lru_cache(maxsize=2)
@@ -83,7 +86,9 @@ def find_spans(text: str, ranks: dict[str, int], min_cost: float) -> list[tuple[
     for m in _CONTEXT.finditer(text):
         start, end = m.span(1)
         value = m[1].rstrip(".,;:!?)")
-        if not any(a < end and start < b for a, b, _ in known) and guess_cost(value, ranks) >= min_cost:
+        if len(value) < SHORTEST_VALUE or any(a < end and start < b for a, b, _ in known):
+            continue
+        if guess_cost(value, ranks) >= min(min_cost, MIN_COST_PER_CHARACTER * len(value)):
             spans.append((start, start + len(value), "guess"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
@@ -91,7 +96,8 @@ def find_spans(text: str, ranks: dict[str, int], min_cost: float) -> list[tuple[
 def scan_secrets(docs: DataFrame, min_cost: float = 10.0, vocabulary: str | None = None) -> DataFrame:
     """Secrets of every document as an array of (kind, start, end), by start.
 
-    `min_cost` is the log10 of guesses from which a value in a credential context counts.
+    `min_cost` is the log10 of guesses from which a value in a credential context counts; for
+    a short value, MIN_COST_PER_CHARACTER times its length is enough.
     `vocabulary` is a tokenizer file that ranks common words, by default the word vocabulary
     in the folder TOKENIZER_DIR. A null text is empty; rows are scanned one by one; other
     columns are not read.

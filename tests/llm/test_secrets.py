@@ -42,3 +42,13 @@ def test_contexts():
     text = "é the passphrase is x9#Kq2!vLp8z. login: sunshine then password=abcdef"
     start = text.index("x9#")
     assert secrets.find_spans(text, ranks, 10.0) == [(start, start + 12, "guess"), (text.index("password="), len(text), "assign")]
+
+
+def test_short_random_values():
+    ranks, pick = secrets.word_ranks(vocabulary_path(None)), random.Random(8)
+    for length in (8, 9):
+        for _ in range(50):
+            value = "".join(pick.choices("bcdfghjkmnpqrstvwxz23456789#%+", k=length))
+            assert secrets.find_spans(f"passphrase: {value}", ranks, 10.0) == [(12, 12 + length, "guess")], value
+    for word in ("sunshine", "password", "aaaaaaaa", "20210314", "qwertyui", "something"):
+        assert secrets.find_spans(f"passphrase: {word}", ranks, 10.0) == [], word
