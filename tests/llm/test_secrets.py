@@ -52,3 +52,12 @@ def test_short_random_values():
             assert secrets.find_spans(f"passphrase: {value}", ranks, 10.0) == [(12, 12 + length, "guess")], value
     for word in ("sunshine", "password", "aaaaaaaa", "20210314", "qwertyui", "something"):
         assert secrets.find_spans(f"passphrase: {word}", ranks, 10.0) == [], word
+
+
+def test_context_words_in_a_row():
+    ranks = secrets.word_ranks(vocabulary_path(None))
+    for before in ("login password is ", "secret passphrase: ", "login passphrase=", "authorization: bearer ", "login credentials private key -> "):
+        assert secrets.find_spans(f"{before}x9#Kq2!vLp8z.", ranks, 10.0) == [(len(before), len(before) + 12, "guess")], before
+    assert secrets.find_spans("login passphrase=sunshine", ranks, 10.0) == []
+    inside = "passphrase: x9#Kq2!vL-token-p8zW4rT6y"
+    assert secrets.find_spans(inside, ranks, 10.0) == [(12, len(inside), "guess")]
