@@ -16,6 +16,10 @@ from marketmart.sinks.store import cut_lineage
 #: Host and path prefix, written together, with the verdict.
 WRITTEN_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 BAD = "label:bad"
+#: Bad pages that a mined rule needs at least; fewer can share a token by chance.
+MIN_BAD_PAGES = 5
+#: Standard errors by which a rule's share of bad pages must exceed the share among all pages.
+CLEAR = 3.0
 
 
 def url_host(url: Column) -> Column:
@@ -45,19 +49,26 @@ def written_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return fits
 
 
-def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.5) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence: float = 0.5,
+               min_bad: int = MIN_BAD_PAGES) -> DataFrame:
     """Token combinations that point to bad pages, from `tokens` and `bad` of labelled pages.
 
     A combination is kept when it stands with a bad label in at least `min_support` of all
-    labelled pages and in at least `min_confidence` of those that have it, and no shorter
-    combination inside it does as well. Returns rule (a number), tokens and confidence.
+    labelled pages, on at least `min_bad` of them, and in at least `min_confidence` of those
+    that have it, and no shorter combination inside it does as well. The lower Wilson bound of
+    that confidence, CLEAR standard errors down, must exceed the share of bad pages among all.
+    Returns rule (a number), tokens and confidence.
     """
     baskets = cut_lineage(labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
                           .where("size(items) > 0"), "url-baskets")
-    if baskets.isEmpty():
+    pages, bad = baskets.agg(F.count(F.lit(1)), F.count_if(F.array_contains("items", BAD))).first()
+    if bad < max(min_bad, 1):
         return labelled.sparkSession.createDataFrame([], "rule long, tokens array<string>, confidence double")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = (model.associationRules.where(F.array_contains("consequent", BAD))
+    model = FPGrowth(itemsCol="items", minSupport=max(min_support, (min_bad - 0.5) / pages), minConfidence=min_confidence).fit(baskets)
+    having, share = F.col("support") * pages / F.col("confidence"), F.col("confidence")
+    spread = CLEAR * F.sqrt(share * (1 - share) / having + CLEAR ** 2 / (4 * having ** 2))
+    least = (share + CLEAR ** 2 / (2 * having) - spread) / (1 + CLEAR ** 2 / having)
+    found = (model.associationRules.where(F.array_contains("consequent", BAD) & (least > bad / pages))
              .select(F.sort_array("antecedent").alias("tokens"), "confidence"))
     found = cut_lineage(found.withColumn("rule", F.xxhash64("tokens")), "url-rules")
     parts = found.select("rule", "confidence", F.explode("tokens").alias("token"), F.size("tokens").alias("length"))

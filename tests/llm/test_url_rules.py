@@ -21,3 +21,11 @@ def test_verdicts(spark):
     assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in found} == expected
     assert next(r.matched for r in found if r.page_id == 11) == ["h:casino1"]
     assert url_rules.filter_urls(pages.limit(0), labelled.limit(0)).count() == 0
+
+
+def test_rules_need_several_bad_pages_and_a_clear_share(spark):
+    pages = [([f"p:only{i}", "p:all", f"p:pair{i // 2}", "p:worse" if i % 10 < 3 or i % 20 == 5 else "p:rest"], i % 10 < 6) for i in range(200)]
+    pages += [(["p:few"], True)] * 4 + [(["p:enough"], True)] * 30
+    labelled = spark.createDataFrame(pages, "tokens array<string>, bad boolean")
+    assert sorted(r.tokens for r in url_rules.mine_rules(labelled).collect()) == [["p:enough"], ["p:worse"]]
+    assert url_rules.mine_rules(labelled.where("tokens[0] = 'p:few'")).count() == 0
