@@ -1,27 +1,25 @@
 """Deletion of passages that an earlier document already has.
 
 Lines are compared by hash, with the sentences of a line taken apart, so a passage is
-found wherever it stands. A line seen in several documents belongs to the first of them.
-Where a document has enough such lines in a row, it is aligned with their first holders by
-patience diff: lines matched one to one, the longest chain in common order, and blocks of
-neighbours from it. Blocks of enough words go from the later document.
+found wherever it stands. Each document gives its shortest runs of lines with enough words,
+from every line on and up to every line; any longer passage is the union of such runs. A run
+that several documents have belongs to the first of them and goes from the others.
 
-Each shared line leads to one earlier document, so the work is in proportion to the shared
-lines however many documents hold them, and the first copy of a line always stays.
+The work is in proportion to the lines however many documents share them, and the first copy
+of a passage always stays.
 """
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketmart.llm.joins import sparse_join
-from marketmart.llm.words import Words, byte_slices, split_words
+from marketmart.llm.words import Words, byte_slices, mix, split_words
 from marketmart.sinks.store import cut_lineage
 
 MIN_WORDS = 30
@@ -43,87 +41,45 @@ def line_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _hashed_lines(docs: DataFrame) -> DataFrame:
-    """Line hashes and word counts of every document with words."""
-    def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def passage_runs(lines: np.ndarray, sizes: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, line after the last and hash of the shortest runs with `min_words` words.
+
+    `lines` are hashes and `sizes` word counts; document i has the lines from `offsets[i]` to
+    `offsets[i + 1]`, and no run leaves its document.
+    """
+    words = np.concatenate([[0], np.cumsum(sizes)])
+    begin, end = (np.repeat(edge, np.diff(offsets)) for edge in (offsets[:-1], offsets[1:]))
+    line = np.arange(len(lines))
+    stop = np.searchsorted(words, words[:-1] + min_words)
+    first = np.searchsorted(words, words[1:] - min_words, "right") - 1
+    onward, upward = stop <= end, first >= begin
+    both = np.concatenate([line[onward] * (len(lines) + 1) + stop[onward], first[upward] * (len(lines) + 1) + line[upward] + 1])
+    first, stop = np.divmod(np.unique(both), len(lines) + 1)
+    run = np.zeros(len(first), np.uint64)
+    for k in range(int((stop - first).max(initial=0))):
+        longer = np.flatnonzero(first + k < stop)
+        run[longer] = mix(run[longer] + lines[first[longer] + k])
+    return first, stop, run
+
+
+def _passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """The runs of every document: id, run (hash), first line and line after the last."""
+    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in byte_slices(batch["text"]):
                 words = split_words(texts)
                 start = line_starts(words)
-                stop = np.append(start[1:], len(words.start))
-                offsets = pa.array(np.searchsorted(start, words.first).astype(np.int32))
-                hashes = words.span_hashes(words.start[start], words.end[stop - 1]).view(np.int64) if len(start) else start
+                if not len(start):
+                    continue
+                stop, offsets = np.append(start[1:], len(words.start)), np.searchsorted(start, words.first)
+                lines = words.span_hashes(words.start[start], words.end[stop - 1])
+                first, last, run = passage_runs(lines, stop - start, offsets, min_words)
+                document = np.searchsorted(offsets, first, "right") - 1
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(row, len(texts)), pa.ListArray.from_arrays(offsets, pa.array(hashes)),
-                     pa.ListArray.from_arrays(offsets, pa.array((stop - start).astype(np.int32)))], ["id", "lines", "sizes"])
-
-    return docs.select("id", "text").mapInArrow(
-        hash_lines, "id struct<doc_id:bigint,content:bigint>, lines array<long>, sizes array<int>").where("size(lines) > 0")
-
-
-def _numbered(lines: np.ndarray) -> list[tuple[int, int]]:
-    """Each line with its occurrence number, so that every entry is unique."""
-    seen: dict[int, int] = {}
-    return [(line, seen[line]) for line in lines.tolist() if seen.update({line: seen.get(line, 0) + 1}) is None]
-
+                    [batch["id"].take(pa.array(row + document)), pa.array(run.view(np.int64)),
+                     *(pa.array((edge - offsets[document]).astype(np.int32)) for edge in (first, last))], ["id", "run", "first", "stop"])
 
-def _longest_chain(places: list[int]) -> list[int]:
-    """Indexes of a longest increasing subsequence (patience sorting)."""
-    tops, piles, before = [], [], []
-    for k, place in enumerate(places):
-        pile = bisect_left(tops, place)
-        before.append(piles[pile - 1] if pile else -1)
-        tops[pile:pile + 1] = [place]
-        piles[pile:pile + 1] = [k]
-    chain, k = [], piles[-1] if piles else -1
-    while k >= 0:
-        chain.append(k)
-        k = before[k]
-    return chain[::-1]
-
-
-def common_blocks(earlier: np.ndarray, later: np.ndarray, sizes: np.ndarray, min_words: int) -> list[tuple[int, int]]:
-    """Blocks (first line, line after the last) of `later` that `earlier` holds too.
-
-    One alignment keeps the common order and grows each match to the lines around it;
-    passages that moved or repeat are found by aligning the lines that are left until none
-    match.
-    """
-    left, blocks = np.flatnonzero(np.isin(later, earlier)), []
-    holds = {line: i for i, line in enumerate(_numbered(earlier))}
-    while len(left):
-        pairs = [(holds[line], int(j)) for line, j in zip(_numbered(later[left]), left) if line in holds]
-        if not pairs:
-            break
-        free = np.zeros(len(later), bool)
-        free[left] = True
-        for i, j in (pairs[k] for k in _longest_chain([i for i, _ in pairs])):
-            if not free[j]:
-                continue
-            before, behind = 0, 1
-            while before < min(i, j) and free[j - before - 1] and earlier[i - before - 1] == later[j - before - 1]:
-                before += 1
-            while i + behind < len(earlier) and j + behind < len(later) and free[j + behind] and earlier[i + behind] == later[j + behind]:
-                behind += 1
-            if sizes[j - before:j + behind].sum() >= min_words:
-                blocks.append((j - before, j + behind))
-                free[j - before:j + behind] = False
-            free[j] = False
-        left = np.flatnonzero(free)
-    return blocks
-
-
-def _overlapping(lines: DataFrame, min_words: int) -> DataFrame:
-    """Pairs (id, holder): documents with a run of shared lines, and the first holder of each."""
-    listed = lines.select("id", "sizes", F.posexplode("lines").alias("place", "line")).select(
-        "id", "place", "line", F.get("sizes", F.col("place")).alias("words"))
-    shared = cut_lineage(listed.groupBy("line").agg(F.min("id").alias("holder"), F.count(F.lit(1)).alias("times"))
-                         .where("times > 1").drop("times"), "shared-lines")
-    ordered = Window.partitionBy("id").orderBy("place")
-    runs = (sparse_join(listed, shared, "line", "inner").where("id <> holder")
-            .withColumn("run", F.col("place") - F.dense_rank().over(ordered)))
-    return (runs.withColumn("total", F.sum("words").over(Window.partitionBy("id", "run")))
-            .where(F.col("total") >= min_words).select("id", "holder").distinct())
+    return docs.select("id", "text").mapInArrow(find_runs, "id struct<doc_id:bigint,content:bigint>, run long, first int, stop int")
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -136,21 +92,13 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     null doc_id comes first.
     """
     mark = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("content"))
-    lines = cut_lineage(_hashed_lines(docs.select(mark.alias("id"), "text")), "lines")
-    pairs = _overlapping(lines, min_words)
-    held = lines.select(F.col("id").alias("holder"), F.col("lines").alias("earlier"))
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [common_blocks(*(batch[name][k].values.to_numpy() for name in ("earlier", "lines", "sizes")), min_words)
-                    for k in range(len(batch))]
-            row = np.repeat(np.arange(len(rows)), [len(blocks) for blocks in rows])
-            flat = np.array([block for blocks in rows for block in blocks], np.int32).reshape(-1, 2)
-            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(row)), pa.array(flat[:, 0]), pa.array(flat[:, 1])],
-                                             ["id", "first", "stop"])
-
-    blocks = (pairs.join(held, "holder").join(lines, "id").select("id", "earlier", "lines", "sizes")
-              .mapInArrow(align, "id struct<doc_id:bigint,content:bigint>, first int, stop int")
+    runs = cut_lineage(_passages(docs.select(mark.alias("id"), "text"), max(min_words, 1)), "passages")
+    several = (runs.select("run", F.xxhash64("id").alias("one")).groupBy("run").agg(F.min("one").alias("least"), F.max("one").alias("most"))
+               .where("least <> most").select("run"))
+    shared = cut_lineage(sparse_join(runs, cut_lineage(several, "shared-keys"), "run", "left_semi"), "shared-passages")
+    # stored first, so that Spark can split the join at a passage that very many documents have
+    holders = cut_lineage(shared.groupBy("run").agg(F.min("id").alias("holder")), "passage-holders")
+    blocks = (shared.join(holders, "run").where("id <> holder")
               .groupBy("id").agg(F.collect_set(F.struct("first", "stop")).alias("blocks")))
     blocks = cut_lineage(blocks, "repeated-blocks")
     own, found = f"{'_'.join(docs.columns)}_id", f"{'_'.join(docs.columns)}_blocks"  # names that no column has

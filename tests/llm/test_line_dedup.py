@@ -12,13 +12,27 @@ def sentence(pick, length):
     return " ".join(f"w{pick.randrange(5000)}" for _ in range(length)) + "."
 
 
+def common_blocks(earlier, later, sizes, min_words):
+    """Blocks of `later` whose runs `earlier` has too; runs that overlap are one block."""
+    held = {run: size for run, size in zip(earlier.tolist() + later.tolist(), [10] * len(earlier) + sizes.tolist())}
+    runs = lambda lines: line_dedup.passage_runs(lines.astype(np.uint64), np.array([held[line] for line in lines.tolist()]),
+                                                 np.array([0, len(lines)]), min_words)
+    known, blocks = set(runs(earlier)[2].tolist()), []
+    for first, stop, run in zip(*(column.tolist() for column in runs(later))):
+        if run in known:
+            if blocks and first < blocks[-1][1]:
+                first, stop = blocks[-1][0], max(stop, blocks.pop()[1])
+            blocks.append((first, stop))
+    return blocks
+
+
 def test_blocks_of_moved_and_repeated_passages():
     earlier = np.array([1, 2, 3, 4, 5, 6, 7, 8, 9])
     later = np.array([7, 8, 9, 50, 1, 2, 3, 51, 1, 2, 3, 52, 5, 53])
     sizes = np.full(len(later), 10)
-    assert sorted(line_dedup.common_blocks(earlier, later, sizes, 30)) == [(0, 3), (4, 7), (8, 11)]
-    assert line_dedup.common_blocks(earlier, later, sizes, 31) == []
-    assert line_dedup.common_blocks(earlier, np.array([60, 61]), sizes, 1) == []
+    assert sorted(common_blocks(earlier, later, sizes, 30)) == [(0, 3), (4, 7), (8, 11)]
+    assert common_blocks(earlier, later, sizes, 31) == []
+    assert common_blocks(earlier, np.array([60, 61]), sizes, 1) == []
 
 
 def test_lines_and_sentences():
@@ -50,3 +64,12 @@ def test_passages_go_from_later_documents(spark):
     assert all(r.removed_words == before[r.doc_id] - len((r.text or "").split()) for r in found)
     assert next(r.text for r in found if r.doc_id == 20) is None
     assert line_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passage_of_lines_that_earlier_documents_have_in_parts(spark):
+    pick = random.Random(5)
+    lines, own = [sentence(pick, 14) for _ in range(4)], [sentence(pick, 40) for _ in range(4)]
+    texts = [lines[:2] + own[:1], lines[2:] + own[1:2], lines + own[2:3], own[3:] + lines]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: (r.text.strip(), r.removed_words) for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert found == {i: (" ".join(text), 0) for i, text in enumerate(texts[:3])} | {3: (own[3], 56)}
