@@ -66,6 +66,14 @@ def test_passages_go_from_later_documents(spark):
     assert line_dedup.remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_runs_reach_every_line_of_a_passage():
+    sizes = np.array([20, 5, 20, 3])
+    assert common_blocks(np.array([1, 2, 3, 4]), np.array([1, 2, 3, 4]), sizes, 30) == [(0, 4)]
+    # the earlier document has the first line, or both, elsewhere too
+    assert common_blocks(np.array([1, 9, 1, 2]), np.array([1, 2]), np.array([25, 28]), 30) == [(0, 2)]
+    assert common_blocks(np.array([1, 8, 2, 9, 1, 2]), np.array([1, 2]), np.array([25, 28]), 30) == [(0, 2)]
+
+
 def test_passage_of_lines_that_earlier_documents_have_in_parts(spark):
     pick = random.Random(5)
     lines, own = [sentence(pick, 14) for _ in range(4)], [sentence(pick, 40) for _ in range(4)]
