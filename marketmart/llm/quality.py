@@ -9,8 +9,9 @@ after the cheapest test that finds them. The order never changes a verdict.
 """
 from __future__ import annotations
 
+import re
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,9 +22,11 @@ from pyspark.sql import functions as F
 
 from marketmart.llm.words import byte_slices, mix, per_document, split_words, utf8_buffer
 
-#: English insults; one of them rejects a document.
+#: English insults; one of them rejects a document, as do the words that labels teach.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
-_INSULT_PATTERN = r"(?i)\b(" + "|".join(INSULTS) + r")\b"
+PATTERN_WORDS = 200
+#: Labelled documents from which toxic words are learned at most; a quarter of them checks the words.
+MAX_LABELS = 20_000
 
 
 def _share(texts: pa.Array, counted: str, among: str) -> np.ndarray:
@@ -49,15 +52,66 @@ class Rule:
     rejects: Callable[[pa.Array], np.ndarray]
 
 
+def insult_rule(words: Iterable[str]) -> Rule:
+    """Reject texts with one of the words, in any case and alphabet."""
+    words = sorted(set(words))
+    patterns = [r"(?i)(?:^|[^\p{L}\p{M}\p{N}_])(?:" + "|".join(map(re.escape, words[k:k + PATTERN_WORDS])) + r")(?:[^\p{L}\p{M}\p{N}_]|$)"
+                for k in range(0, len(words), PATTERN_WORDS)]
+
+    def rejects(texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for pattern in patterns:
+            found |= pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
+        return found
+
+    return Rule("insults", rejects)
+
+
 RULES = (
     Rule("symbols", lambda texts: _byte_share(texts, b"#*$%&|<>") > 0.1),
     Rule("shouting", lambda texts: _share(texts, r"\p{Lu}", r"\p{L}") > 0.4),
     Rule("exclamations", lambda texts: _byte_share(texts, b"!") > 0.1),
     Rule("few_letters", lambda texts: _share(texts, r"\p{L}", r"[^\s]") < 0.6),
-    Rule("insults", lambda texts: pc.match_substring_regex(texts, _INSULT_PATTERN).to_numpy(zero_copy_only=False)),
+    insult_rule(INSULTS),
 )
 
 
+def learn_toxic_words(docs: DataFrame, labels: DataFrame, max_labels: int = MAX_LABELS,
+                      min_contexts: int = 5, min_share: float = 0.9) -> list[str]:
+    """Words of any language that mark documents labelled toxic.
+
+    `labels` has doc_id and toxic (0 or 1). About `max_labels` of them are drawn by hash. In
+    three quarters of these a word must follow `min_contexts` different words in toxic
+    documents, so that copies of one document do not count as many, and at least `min_share`
+    of the documents that have it must be toxic. The share must hold in the last quarter too,
+    where the word must occur.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    drawn = (labels.where(place < int(min(1, max_labels / max(labels.count(), 1)) * (1 << 30)))
+             .groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic")).withColumn("held", place % 4 == 0))
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in byte_slices(batch["text"]):
+                lists = pc.split_pattern_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}\p{M}]+").to_pylist()
+                seen = [dict(zip(words, ["", *words])) for words in lists]
+                row = pa.array(np.repeat(np.arange(first, first + len(seen)), [len(words) for words in seen]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([word for words in seen for word in words], pa.string()),
+                     pa.array([before for words in seen for before in words.values()], pa.string()),
+                     batch["toxic"].take(row), batch["held"].take(row)], ["word", "before", "toxic", "held"])
+
+    words = (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic", "held")
+             .mapInArrow(list_words, "word string, before string, toxic boolean, held boolean").where("word <> ''"))
+    context = F.when(F.expr("toxic AND NOT held"), F.expr("shiftleft(1L, CAST(pmod(xxhash64(before), 64) AS INT))"))
+    found = words.groupBy("word").agg(
+        F.bit_count(F.bit_or(context)).alias("contexts"),
+        F.expr("avg(CAST(toxic AS INT)) FILTER (WHERE NOT held)").alias("learned"),
+        F.expr("avg(CAST(toxic AS INT)) FILTER (WHERE held)").alias("checked"))
+    return sorted(r.word for r in found.where(
+        (F.col("contexts") >= min_contexts) & (F.col("learned") >= min_share) & (F.col("checked") >= min_share)).select("word").collect())
+
+
 def cascade(texts: pa.Array, alive: np.ndarray, rules: tuple[Rule, ...]) -> np.ndarray:
     """Index of the rule that rejects each text, or -1; only `alive` texts are tested."""
     verdict = np.full(len(texts), -1)
@@ -163,5 +217,8 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: i
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality counts and verdict of every document of a folder."""
-    return judge_quality(spark.read.parquet(f"{folder}/documents.parquet")).drop("rejected_by")
+    """Quality counts and verdict of every document of a folder, with toxic words from its labels."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    toxic = learn_toxic_words(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    rules = tuple(insult_rule([*INSULTS, *toxic]) if rule.name == "insults" else rule for rule in RULES)
+    return judge_quality(docs, rules).drop("rejected_by")

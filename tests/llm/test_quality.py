@@ -58,3 +58,21 @@ def test_order_follows_rejections_per_cost(spark):
              quality.Rule("fast", lambda t: np.ones(len(t), bool)))
     docs = spark.createDataFrame([(i, "some text") for i in range(50)], "doc_id long, text string")
     assert [r.name for r in quality.order_rules(docs, rules, 1.0)] == ["fast", "slow", "idle"]
+
+
+def test_toxic_words_of_any_language_are_learned(spark):
+    # made-up texts: "Übelkerl" marks toxic ones, "einmalig" stands in copies of one toxic text only
+    pick = random.Random(6)
+    rows = []
+    for i in range(400):
+        words = [f"wort{chr(97 + pick.randrange(26))}" for _ in range(60)]
+        if i % 4 == 0:
+            words.insert(pick.randrange(1, 60), "Übelkerl")
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    rows += [(i, "worta einmalig wortb", 1) for i in range(400, 440)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    words = quality.learn_toxic_words(docs.drop("toxic"), docs.drop("text"))
+    assert words == ["übelkerl"]
+    rule = quality.insult_rule(words)
+    assert rule.rejects(pa.array(["Du ÜBELKERL!", "«übelkerl»", "übelkerle", "xübelkerl", ""])).tolist() == [True, True, False, False, False]
+    assert quality.learn_toxic_words(docs.drop("toxic"), docs.drop("text").limit(0)) == []
