@@ -138,9 +138,11 @@ def near_words(words: DataFrame) -> DataFrame:
     def readable(name: str) -> F.Column:
         return F.when(F.col(name).startswith(" "), F.reverse(F.expr(f"substring({name}, 2)"))).otherwise(F.col(name)).alias(name)
 
-    pairs = reduce(DataFrame.unionByName, found).select(readable("word"), readable("other"))
-    pairs = pairs.join(words.select(F.col("word").alias("other")), "other", "left_semi")
-    return pairs.select("word", "other").unionByName(pairs.select(F.col("other").alias("word"), F.col("word").alias("other"))).distinct()
+    # Stored first, so that the plan of what follows doesn't hold every depth.
+    reached = cut_lineage(reduce(DataFrame.unionByName, found).select(readable("word"), readable("other")), "nodes-reached")
+    pairs = reached.join(words.select(F.col("word").alias("other")), "other", "left_semi")
+    both = F.array(F.struct("word", "other"), F.struct(F.col("other").alias("word"), F.col("word").alias("other")))
+    return pairs.select(F.inline(both)).distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:
