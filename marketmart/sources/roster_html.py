@@ -12,9 +12,14 @@ the common named entities listed in ``functions.text.HTML_ENTITIES``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketmart.functions.dates import parse_iso_date
 from marketmart.functions.text import html_text, normalize_ticker
 
 _TABLE = r"(?is)<table\b.*?</table>"
@@ -45,18 +50,12 @@ def _leftmost(headers: Column, name: Column) -> Column:
     return F.array_position(F.transform(headers, lambda h: F.lower(h).contains(name)), True)
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Find the roster table of every page.
+def _page_tables(pages: DataFrame) -> DataFrame:
+    """Every page with its ``tables``: their rows, the header row's position and its cells.
 
-    Returns one row per page: ``page_id, batch_id, index_source, parsed``
-    (true when a roster table was found) and ``rows``, an array of
-    ``struct(doc_pos, ticker_raw, company_name, sector)`` in document order.
-    The work is staged (tables, then rows, then header, then positions) so
-    every regular expression runs once per table.
+    A table without header cells has position 0 and null headers.  The work is staged (tables,
+    then rows, then header) so every regular expression runs once per table.
     """
-    index = F.col("index_source")
-    ticker_name, company_name, sector_names = (_layout_column(index, i) for i in range(3))
-
     tables = pages.select(
         "page_id", "batch_id", "index_source",
         F.transform(F.regexp_extract_all(F.col("html"), F.lit(_TABLE), 0),
@@ -67,14 +66,44 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             rows.alias("rows"),
             F.array_position(F.transform(rows, lambda r: F.lower(r).contains("<th")), True)
             .alias("hidx"))).alias("tables"))
-    with_names = with_header.select(
+    return with_header.select(
         "page_id", "batch_id", "index_source",
         F.transform("tables", lambda t: F.struct(
             t["rows"].alias("rows"), t["hidx"].alias("hidx"),
-            F.transform(F.regexp_extract_all(F.try_element_at(t["rows"], t["hidx"].cast("int")),
-                                             F.lit(_CELL), 1), html_text).alias("headers")))
+            F.transform(F.regexp_extract_all(
+                F.try_element_at(t["rows"], F.nullif(t["hidx"].cast("int"), F.lit(0))),
+                F.lit(_CELL), 1), html_text).alias("headers")))
         .alias("tables"))
 
+
+def _data_rows(t: Column) -> Column:
+    """Cells of the rows below a table's header, with their position in the table."""
+    body = F.slice(t["rows"], (t["hidx"] + 1).cast("int"),
+                   F.greatest(F.size(t["rows"]) - t["hidx"], F.lit(0)).cast("int"))
+    data = F.filter(body, lambda r: F.lower(r).contains("<td"))
+    return F.transform(
+        data,
+        lambda r, i: F.struct(
+            (i + 1).cast("long").alias("doc_pos"),
+            F.transform(F.regexp_extract_all(r, F.lit(_CELL), 1), html_text).alias("cells"),
+        ),
+    )
+
+
+def _cell(cells: Column, pos: Column) -> Column:
+    return F.when(pos > 0, F.try_element_at(cells, pos.cast("int")))
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Find the roster table of every page.
+
+    Returns one row per page: ``page_id, batch_id, index_source, parsed``
+    (true when a roster table was found) and ``rows``, an array of
+    ``struct(doc_pos, ticker_raw, company_name, sector)`` in document order.
+    """
+    index = F.col("index_source")
+    ticker_name, company_name, sector_names = (_layout_column(index, i) for i in range(3))
+
     def positions(t: Column) -> Column:
         sector = F.aggregate(
             sector_names, F.lit(0).cast("long"),
@@ -86,34 +115,19 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             ((t["hidx"] > 0) & (ticker > 0) & (company > 0)).alias("ok"),
             ticker.alias("ticker"), company.alias("company"), sector.alias("sector"))
 
-    with_table = with_names.select(
+    with_table = _page_tables(pages).select(
         "page_id", "batch_id", "index_source",
         F.try_element_at(F.filter(F.transform("tables", positions), lambda t: t["ok"]), F.lit(1))
         .alias("chosen"))
     chosen = F.col("chosen")
 
-    def data_rows(t: Column) -> Column:
-        body = F.slice(t["rows"], (t["hidx"] + 1).cast("int"),
-                       F.greatest(F.size(t["rows"]) - t["hidx"], F.lit(0)).cast("int"))
-        data = F.filter(body, lambda r: F.lower(r).contains("<td"))
-        return F.transform(
-            data,
-            lambda r, i: F.struct(
-                (i + 1).cast("long").alias("doc_pos"),
-                F.transform(F.regexp_extract_all(r, F.lit(_CELL), 1), html_text).alias("cells"),
-            ),
-        )
-
-    def cell(cells: Column, pos: Column) -> Column:
-        return F.when(pos > 0, F.try_element_at(cells, pos.cast("int")))
-
     rows = F.transform(
-        data_rows(chosen),
+        _data_rows(chosen),
         lambda r: F.struct(
             r["doc_pos"].alias("doc_pos"),
-            cell(r["cells"], chosen["ticker"]).alias("ticker_raw"),
-            cell(r["cells"], chosen["company"]).alias("company_name"),
-            cell(r["cells"], chosen["sector"]).alias("sector"),
+            _cell(r["cells"], chosen["ticker"]).alias("ticker_raw"),
+            _cell(r["cells"], chosen["company"]).alias("company_name"),
+            _cell(r["cells"], chosen["sector"]).alias("sector"),
         ),
     )
     return with_table.select(
@@ -158,3 +172,46 @@ def ingest_roster_pages(pages: DataFrame) -> DataFrame:
     return page_lines(pages).filter("keep").select(
         "ticker", "company_name", "sector", "index_source", "weight", "batch_id", "page_id",
         "doc_pos")
+
+
+def membership_events(pages: DataFrame) -> DataFrame:
+    """What constituent pages state about the dates of index membership.
+
+    Columns: index_source, ticker, event and date.  ``event`` is ``in`` or ``out`` with a date,
+    or ``member`` (date null) for each constituent of a page.  A constituent is ``in`` from its
+    "Date added", where the table has that column.  The page's first table of changes (headers
+    with date, added and removed) tells of tickers that came and went.  Pages without a roster
+    table, rows without ticker and dates not written yyyy-MM-dd are left out.
+    """
+    index = F.col("index_source")
+    ticker_name, company_name = _layout_column(index, 0), _layout_column(index, 1)
+
+    def place(t: Column, *names: Column | str) -> list[Column]:
+        return [F.coalesce(_leftmost(t["headers"], name if isinstance(name, Column) else F.lit(name)), F.lit(0)) for name in names]
+
+    def first_table(names: tuple[str, ...], *wanted: Column | str) -> Column:
+        """The first table with all wanted headers, and the places of these by name."""
+        placed = F.transform("tables", lambda t: F.struct(
+            t["rows"].alias("rows"), t["hidx"].alias("hidx"),
+            *[at.alias(name) for name, at in zip((*names, "joined"), place(t, *wanted, "date added"))]))
+        return F.try_element_at(F.filter(placed, lambda t: reduce(and_, [t[name] > 0 for name in names])), F.lit(1))
+
+    found = _page_tables(pages).select(
+        "index_source", first_table(("ticker", "company"), ticker_name, company_name).alias("roster"),
+        first_table(("date", "added", "removed"), "date", "added", "removed").alias("changes")).where("roster IS NOT NULL")
+
+    def event(name: str, ticker: Column, date: Column) -> Column:
+        return F.struct(F.lit(name).alias("event"), normalize_ticker(ticker).alias("ticker"), date.alias("date"))
+
+    def events(table: Column, make: Callable[[Column], list[Column]]) -> Column:
+        return F.coalesce(F.flatten(F.transform(_data_rows(table), lambda r: F.array(*make(r["cells"])))), F.array())
+
+    roster, changes = F.col("roster"), F.col("changes")
+    stated = F.concat(
+        events(roster, lambda cells: [event("member", _cell(cells, roster["ticker"]), F.lit(None).cast("string")),
+                                      event("in", _cell(cells, roster["ticker"]), _cell(cells, roster["joined"]))]),
+        events(changes, lambda cells: [event(name, _cell(cells, changes[column]), _cell(cells, changes["date"]))
+                                       for name, column in (("in", "added"), ("out", "removed"))]))
+    rows = found.select("index_source", F.explode_outer(stated).alias("e")).select(
+        "index_source", "e.ticker", "e.event", parse_iso_date("e.date").alias("date"))
+    return rows.where((F.length("ticker") > 0) & ((F.col("event") == "member") | F.col("date").isNotNull()))
