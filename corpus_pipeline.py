@@ -17,6 +17,12 @@ from marketmart.llm.packing import pack_documents
 from marketmart.sinks.store import cut_lineage
 
 MIN_LANGUAGE_SCORE = 0.5
+#: Documents handed to a Python worker at once; the executor and the worker both hold them.
+BATCH_DOCUMENTS = 1000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -27,12 +33,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language that the labelled ones teach, or in no clear one."""
+    _bound_batches(spark)
     found = identify_languages(docs, docs)
     return _without(docs, found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SCORE)))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that earlier documents have; a document with nothing else goes."""
+    _bound_batches(spark)
     cut = remove_repeated_passages(docs).where(r"removed_words = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'")
     changed = F.when(F.col("removed_words") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", changed).select(docs.columns)
@@ -40,6 +48,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
+    _bound_batches(spark)
     return _without(docs, near_duplicates(docs).where(~F.col("kept")))
 
 
@@ -50,6 +59,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place the documents that are left in training sequences."""
+    _bound_batches(spark)
     return pack_documents(docs)
 
 
