@@ -65,7 +65,7 @@ def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
 
     Working memory follows the slice, not the batch; a longer text is a slice of its own.
     """
-    _, offsets = utf8_buffer(texts)
+    offsets = utf8_buffer(texts)[1]
     first = 0
     while first < len(texts):
         last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
