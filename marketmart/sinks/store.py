@@ -100,13 +100,23 @@ class LoadResult:
 class TableStore:
     """Versioned Parquet tables under one root folder."""
 
+    _watchers: dict[str, Callable[[str], None]] = {}
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self.after_change: Callable[[str], None] = lambda table: None
+
+    @property
+    def after_change(self) -> Callable[[str], None]:
+        """Called with a table's name after each of its commits, by whichever store object of this process."""
+        return self._watchers.get(self.root, lambda table: None)
+
+    @after_change.setter
+    def after_change(self, call: Callable[[str], None]) -> None:
+        self._watchers[self.root] = call
 
     def _fs(self, path: str):
         p = self._Path(path)
