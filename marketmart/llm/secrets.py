@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,7 +28,8 @@ KINDS = ("assign", "access", "hex", "guess")
 _ASSIGN = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]+")
-_CONTEXT = re.compile(r"""(?ai)\b(?:pass(?:word|wd|phrase|code)?|pwd|login|auth(?:orization)?|bearer|credentials?|secret|token|api[_ -]?key|private[_ ]key)\b(?=["']?\s*(?:[:=]|->|\bis\b|\bbearer\b)?\s*["']?([^\s"'<>]{8,}))""")
+_CONTEXT = re.compile(r"""(?ai)\b(?:pass(?:word|wd|phrase|code)?|pwd|login|auth(?:orization)?|bearer|credentials?|secret|token|api[_ -]?key|private[_ ]key)\b(?=["']?\s*(?:[:=]|->|\bis\b|\bbearer\b)?\s*["']?([^\s"'<>]{8}))""")
+_VALUE = re.compile(r"""[^\s"'<>]+""")
 #: What a text must hold for any of the patterns to match.
 _HINT = r"(?i)pass|pwd|secret|token|api.?key|login|auth|bearer|credential|private.key|akia|[0-9a-f]{24}"
 KEYBOARD = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./")
@@ -82,16 +84,26 @@ def find_spans(text: str, ranks: dict[str, int], min_cost: float) -> list[tuple[
     spans = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     spans += [(m.start(), m.end(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     spans += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text) if len(m[0]) >= 24]
-    known, contexts = sorted(spans), list(_CONTEXT.finditer(text))
-    names, behind = {m.start() for m in contexts}, 0
+    begins, ends = [], []  # of the stretches that hold known secrets
+    for a, b, _ in sorted(spans):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            begins.append(a)
+            ends.append(b)
+    contexts = list(_CONTEXT.finditer(text))
+    names, behind, end = {m.start() for m in contexts}, 0, 0
     for m in contexts:
-        start, end = m.span(1)
+        start = m.start(1)
         if start in names or start < behind:
             continue  # the next context word, which has a value of its own, or part of a secret
-        value = m[1].rstrip(".,;:!?)")
-        if len(value) < SHORTEST_VALUE or any(a < end and start < b for a, b, _ in known):
+        if start >= end:  # else in the same run of characters, whose end is known
+            end = _VALUE.match(text, start).end()
+        after = bisect_right(ends, start)
+        if after < len(ends) and begins[after] < end:
             continue
-        if guess_cost(value, ranks) >= min(min_cost, MIN_COST_PER_CHARACTER * len(value)):
+        value = text[start:end].rstrip(".,;:!?)")
+        if len(value) >= SHORTEST_VALUE and guess_cost(value, ranks) >= min(min_cost, MIN_COST_PER_CHARACTER * len(value)):
             spans.append((start, start + len(value), "guess"))
             behind = end
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))

@@ -61,3 +61,11 @@ def test_context_words_in_a_row():
     assert secrets.find_spans("login passphrase=sunshine", ranks, 10.0) == []
     inside = "passphrase: x9#Kq2!vL-token-p8zW4rT6y"
     assert secrets.find_spans(inside, ranks, 10.0) == [(12, len(inside), "guess")]
+
+
+def test_long_texts_with_many_secrets():
+    ranks = secrets.word_ranks(vocabulary_path(None))
+    lines = "password=abcdef1 and login: x9#Kq2!vLp8z\n" * 100_000  # ends in seconds only if the work grows in proportion
+    found = secrets.find_spans(lines, ranks, 10.0)
+    assert [kind for *_, kind in found] == ["assign", "guess"] * 100_000
+    assert secrets.find_spans("login:" * 100_000 + "password=abcdef", ranks, 10.0)[-1][2] == "assign"
