@@ -2,11 +2,13 @@
 
 Written rules name a host with its subdomains and a path prefix; the longest that fits
 decides. All other URLs are judged by association rules: frequent combinations of URL
-tokens that mostly occur with pages labelled bad. Matching uses an inverted index from
-token to rule, and a rule fits when all its tokens are found.
+tokens that mostly occur with pages labelled bad. Matching uses an inverted index from the
+rarest token of each rule to the rule, which fits when its other tokens are found as well.
 """
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,25 +59,46 @@ def mine_rules(labelled: DataFrame, min_support: float = 0.001, min_confidence:
     labelled pages, on at least `min_bad` of them, and in at least `min_confidence` of those
     that have it, and no shorter combination inside it does as well. The lower Wilson bound of
     that confidence, CLEAR standard errors down, must exceed the share of bad pages among all.
-    Returns rule (a number), tokens and confidence.
+
+    Tokens on the same pages are mined as one, and a token on bad pages only is a rule by
+    itself and not mined: any combination with it would be longer and no better. Tokens on
+    fewer bad pages than a rule needs are left out. None of this changes the rules.
+    Returns rule (a number), tokens, confidence, alike (for each token all that may stand in its
+    place) and rarest (the place in `alike` of the token with the fewest pages, from 1).
     """
-    baskets = cut_lineage(labelled.select(F.when(F.col("bad"), F.array_append("tokens", F.lit(BAD))).otherwise(F.col("tokens")).alias("items"))
-                          .where("size(items) > 0"), "url-baskets")
-    pages, bad = baskets.agg(F.count(F.lit(1)), F.count_if(F.array_contains("items", BAD))).first()
-    if bad < max(min_bad, 1):
-        return labelled.sparkSession.createDataFrame([], "rule long, tokens array<string>, confidence double")
-    model = FPGrowth(itemsCol="items", minSupport=max(min_support, (min_bad - 0.5) / pages), minConfidence=min_confidence).fit(baskets)
-    having, share = F.col("support") * pages / F.col("confidence"), F.col("confidence")
+    baskets = cut_lineage(labelled.select(F.monotonically_increasing_id().alias("page"), "bad", "tokens"), "url-baskets")
+    pages, bad = baskets.agg(F.count(F.lit(1)), F.count_if("bad")).first()
+    least_bad = max(min_bad, math.ceil(min_support * pages), 1)
+    on_pages = baskets.select("page", "bad", F.explode("tokens").alias("token"))
+    terms = (on_pages.groupBy("token")
+             .agg(F.count(F.lit(1)).alias("pages"), F.count_if("bad").alias("bad"), F.bit_xor(F.xxhash64("page")).alias("left"),
+                  F.bit_xor(F.xxhash64("page", F.lit(1))).alias("right"))
+             .where(F.col("bad") >= least_bad).groupBy("pages", "bad", "left", "right")
+             .agg(F.min("token").alias("token"), F.sort_array(F.collect_set("token")).alias("alike")))
+    terms = cut_lineage(terms.select("token", "alike", "pages", (F.col("pages") == F.col("bad")).alias("sure")), "url-terms")
+    mixed = cut_lineage(on_pages.join(terms.where("NOT sure").select("token"), "token").groupBy("page", "bad")
+                        .agg(F.collect_list("token").alias("items"))
+                        .select(F.when(F.col("bad"), F.array_append("items", F.lit(BAD))).otherwise(F.col("items")).alias("items")), "url-items")
+    found = terms.where("sure").select(F.array("token").alias("tokens"), F.lit(1.0).alias("confidence"), F.col("pages").cast("double").alias("having"))
+    if baskets_left := mixed.count():
+        model = FPGrowth(itemsCol="items", minSupport=(least_bad - 0.5) / baskets_left, minConfidence=min_confidence).fit(mixed)
+        found = found.unionByName(model.associationRules.where(F.array_contains("consequent", BAD)).select(
+            F.sort_array("antecedent").alias("tokens"), "confidence", (F.col("support") * baskets_left / F.col("confidence")).alias("having")))
+    having, share = F.col("having"), F.col("confidence")
     spread = CLEAR * F.sqrt(share * (1 - share) / having + CLEAR ** 2 / (4 * having ** 2))
     least = (share + CLEAR ** 2 / (2 * having) - spread) / (1 + CLEAR ** 2 / having)
-    found = (model.associationRules.where(F.array_contains("consequent", BAD) & (least > bad / pages))
-             .select(F.sort_array("antecedent").alias("tokens"), "confidence"))
-    found = cut_lineage(found.withColumn("rule", F.xxhash64("tokens")), "url-rules")
-    parts = found.select("rule", "confidence", F.explode("tokens").alias("token"), F.size("tokens").alias("length"))
-    short = parts.select(F.col("rule").alias("inner"), "token", F.col("length").alias("inner_length"), F.col("confidence").alias("inner_confidence"))
-    covered = (parts.join(short, "token").where("length > inner_length AND inner_confidence >= confidence")
-               .groupBy("rule", "inner", "inner_length").count().where("count = inner_length").select("rule").distinct())
-    return found.join(covered, "rule", "left_anti").select("rule", "tokens", "confidence")
+    # by the token with the fewest pages, rules meet only those that can lie inside them
+    described = (found.where(least > bad / max(pages, 1)).withColumn("rule", F.xxhash64("tokens"))
+                 .select("rule", "tokens", "confidence", F.explode("tokens").alias("token")).join(terms, "token")
+                 .groupBy("rule", "tokens", "confidence").agg(F.sort_array(F.collect_list(F.struct("token", "alike"))).alias("terms"),
+                                                              F.min(F.struct("pages", "token")).alias("fewest")))
+    rules = cut_lineage(described.select("rule", "tokens", "confidence", F.col("terms.alike").alias("alike"),
+                                         F.array_position("tokens", F.col("fewest.token")).cast("int").alias("rarest")), "url-rules")
+    inner = rules.select(F.element_at("tokens", F.col("rarest")).alias("token"), F.col("tokens").alias("inside"), F.col("confidence").alias("as_good"))
+    covered = (rules.select("rule", "tokens", "confidence", F.explode("tokens").alias("token")).join(inner, "token")
+               .where("size(inside) < size(tokens) AND as_good >= confidence AND size(array_except(inside, tokens)) = 0")
+               .select("rule").distinct())
+    return rules.join(covered, "rule", "left_anti")
 
 
 def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str] | None = None,
@@ -93,11 +116,11 @@ def filter_urls(pages: DataFrame, labelled: DataFrame, rules: dict[str, str] | N
     tokens = url_tokens(F.col("host"), F.col("path"))
     mined = mine_rules(parts(labelled, F.coalesce("bad", F.lit(False)).alias("bad")).select("bad", tokens.alias("tokens")),
                        min_support, min_confidence)
-    index = cut_lineage(mined.select("rule", "confidence", "tokens", F.size("tokens").alias("length"), F.explode("tokens").alias("token")), "url-rule-index")
+    index = cut_lineage(mined.select("confidence", "tokens", "alike", F.explode(F.element_at("alike", F.col("rarest"))).alias("token")), "url-rule-index")
     judged = parts(pages, "page_id").withColumn("rule", written_rule(F.col("host"), F.col("path"), rules))
-    hits = (judged.where("rule IS NULL").select("host", "path", F.explode(tokens).alias("token")).distinct()
-            .join(index, "token").groupBy("host", "path", F.col("rule").alias("mined"), "length", "confidence", "tokens")
-            .agg(F.count(F.lit(1)).alias("found")).where("found = length")
+    fits = F.forall("alike", lambda words: F.arrays_overlap(words, F.col("held")))
+    hits = (judged.where("rule IS NULL").select("host", "path").distinct().withColumn("held", tokens)
+            .select("*", F.explode("held").alias("token")).join(index, "token").where(fits)
             .groupBy("host", "path").agg(F.max(F.struct("confidence", "tokens")).alias("best")))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.lit(None).cast("map<string,string>")
     return judged.join(hits, ["host", "path"], "left").select(
