@@ -1,7 +1,8 @@
 """Companies whose price history goes on under a new ticker.
 
 The old and the new ticker move alike for a while, whatever their price level. Tickers meet on
-days with the same return, so only those with a return in common are compared as a whole.
+fingerprints of a few successive returns. Single returns agree by chance, above all between cheap
+shares that move by whole cents, so they name no pairs.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from marketmart.sinks.store import cut_lineage
 
 MIN_COMMON_RETURNS = 20
 EQUAL_RETURNS = 1e-9
+#: Successive returns in one fingerprint.
+STRETCH = 3
 
 
 def ticker_succession(prices: DataFrame, min_returns: int = MIN_COMMON_RETURNS) -> DataFrame:
@@ -27,12 +30,15 @@ def ticker_succession(prices: DataFrame, min_returns: int = MIN_COMMON_RETURNS)
     returns = cut_lineage(prices.select("ticker", "full_date", F.lag("full_date").over(w).alias("previous"),
                                         (F.col("px") / F.lag("px").over(w)).alias("change")), "returns")
     # Cells are wider than the allowed difference and come in two layers, half a cell apart, so
-    # that equal returns share a cell in one of them.
-    at = F.ln("change") / (4 * EQUAL_RETURNS)
-    moved = returns.where(F.abs(F.col("change") - 1) > EQUAL_RETURNS)
-    cells = moved.select("ticker", "full_date", "previous", F.posexplode(F.array(F.floor(at), F.floor(at + 0.5))).alias("layer", "cell"))
-    place = ["full_date", "previous", "layer", "cell"]
-    shared = cells.groupBy(*place).agg(F.array_sort(F.collect_set("ticker")).alias("tickers")).where(F.size("tickers") > 1)
+    # that equal returns share a cell in one of them; a fingerprint is made for every choice of layers.
+    at, length = F.ln("change") / (4 * EQUAL_RETURNS), min(STRETCH, max(min_returns, 1))
+    days = [(F.lag(at, k).over(w), F.lag("previous", k).over(w)) for k in range(length)]
+    stretches = returns.select("ticker", "full_date", F.array(*[place for place, _ in days]).alias("places"), F.array(*[day for _, day in days]).alias("dates"),
+                               F.greatest(*[F.abs(F.lag("change", k).over(w) - 1) for k in range(length)], F.lit(0.0)).alias("moved"))
+    layers = F.explode(F.array(*[F.array(*[F.lit((choice >> k) % 2 / 2) for k in range(length)]) for choice in range(1 << length)]))
+    marks = (stretches.where((F.col("moved") > EQUAL_RETURNS) & ~F.exists("places", F.isnull)).select("*", layers.alias("layers"))
+             .select("ticker", "full_date", F.xxhash64("dates", "layers", F.zip_with("places", "layers", lambda x, y: F.floor(x + y))).alias("mark")))
+    shared = marks.groupBy("full_date", "mark").agg(F.array_sort(F.collect_set("ticker")).alias("tickers")).where(F.size("tickers") > 1)
     pairs = (shared.select("tickers", F.posexplode("tickers").alias("i", "a"))
              .select("a", F.explode(F.slice("tickers", F.col("i") + 2, F.size("tickers"))).alias("b")).distinct())
     pairs = cut_lineage(pairs, "ticker-pairs")

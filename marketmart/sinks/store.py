@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 
 _SUCCESS = "_SUCCESS"
 _PARTIAL = "-months"
+#: Upserts over one rebuild after which the table is written whole again, so that its plan stays short.
+MAX_UPSERTS = 50
 MONTH_KEY = "month_key"
 
 
@@ -225,7 +227,8 @@ class TableStore:
         table.  The updates are computed once, into the shared folder; their
         months (bounded by the calendar) are collected to prune the old rows.
         The merged months are committed as a version of their own, so a stop at
-        any point leaves the table as it was.  Returns the number of months.
+        any point leaves the table as it was.  After every MAX_UPSERTS upserts
+        the table is rebuilt from its parts.  Returns the number of months.
         """
         if not self.exists(name):
             self.replace(name, updates.limit(0), allow_empty=True)
@@ -238,6 +241,9 @@ class TableStore:
         (merged.withColumn(MONTH_KEY, month_of()).repartition(MONTH_KEY)
          .write.partitionBy(MONTH_KEY).parquet(self._new_version(name) + _PARTIAL))
         self.after_change(name)
+        latest = self.versions(name)[-MAX_UPSERTS:]
+        if len(latest) == MAX_UPSERTS and all(v.endswith(_PARTIAL) for v in latest):
+            self.replace(name, self.read(name), allow_empty=True)
         return len(months)
 
     def _remove_own(self, path: str) -> None:
