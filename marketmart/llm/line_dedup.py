@@ -1,15 +1,18 @@
 """Deletion of passages that an earlier document already has.
 
-Lines are compared by hash, with the sentences of a line taken apart, so a passage is
-found wherever it stands. Each document gives its shortest runs of lines with enough words,
-from every line on and up to every line; any longer passage is the union of such runs. A run
-that several documents have belongs to the first of them and goes from the others.
+Lines are compared by hash, with the sentences of a line taken apart. Each document gives its
+shortest runs of lines with enough words, from every line on and up to every line. A run that
+several documents have is rare enough to name partners: the first document that has it, and
+each later one. Partners are aligned by patience diff, matched runs grow word by word, and
+the common blocks go from the later document.
 
-The work is in proportion to the lines however many documents share them, and the first copy
+Each shared run leads to one earlier document, and long documents are aligned in sections, so
+the work is in proportion to the shared runs however many documents hold them. The first copy
 of a passage always stays.
 """
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +26,10 @@ from marketmart.llm.words import Words, byte_slices, mix, split_words
 from marketmart.sinks.store import cut_lineage
 
 MIN_WORDS = 30
+#: A block grows into an unequal sentence if this many words are equal there; fewer may be chance.
+MIN_GROWN_WORDS = 5
+SECTION_WORDS = 2048
+_ID = "struct<doc_id:bigint,content:bigint>"
 
 
 def line_starts(words: Words) -> np.ndarray:
@@ -62,43 +69,177 @@ def passage_runs(lines: np.ndarray, sizes: np.ndarray, offsets: np.ndarray, min_
     return first, stop, run
 
 
+class Runs:
+    """Words, lines and runs of a slice of texts; lines and runs are counted over the whole slice."""
+
+    def __init__(self, texts: pa.Array, min_words: int) -> None:
+        self.words = split_words(texts)
+        start = line_starts(self.words)
+        self.bounds = np.append(start, len(self.words.start))
+        self.lines = np.searchsorted(start, self.words.first)
+        hashes = self.words.span_hashes(self.words.start[start], self.words.end[self.bounds[1:] - 1]) if len(start) else np.zeros(0, np.uint64)
+        self.first, self.stop, self.run = passage_runs(hashes, np.diff(self.bounds), self.lines, min_words)
+        self.document = np.searchsorted(self.lines, self.first, "right") - 1
+        self.section = (self.bounds[self.first] - self.words.first[self.document]) // SECTION_WORDS
+
+
 def _passages(docs: DataFrame, min_words: int) -> DataFrame:
-    """The runs of every document: id, run (hash), first line and line after the last."""
+    """The runs of every document: id, section (where the run begins) and run (hash)."""
     def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in byte_slices(batch["text"]):
-                words = split_words(texts)
-                start = line_starts(words)
-                if not len(start):
+                runs = Runs(texts, min_words)
+                yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(row + runs.document)), pa.array(runs.section.astype(np.int32)),
+                                                  pa.array(runs.run.view(np.int64))], ["id", "section", "run"])
+
+    return docs.select("id", "text").mapInArrow(find_runs, f"id {_ID}, section int, run long")
+
+
+def _sections(docs: DataFrame, min_words: int) -> DataFrame:
+    """Texts in sections: part (id, section), text and the number of words before it.
+
+    A section holds every run that begins in it whole, and the line on either side.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, texts in byte_slices(batch["text"]):
+                runs = Runs(texts, min_words)
+                order = np.lexsort((runs.section, runs.document))
+                document, section = runs.document[order], runs.section[order]
+                new = np.flatnonzero(np.diff(document, prepend=-1) | np.diff(section, prepend=-1))
+                if not len(new):
                     continue
-                stop, offsets = np.append(start[1:], len(words.start)), np.searchsorted(start, words.first)
-                lines = words.span_hashes(words.start[start], words.end[stop - 1])
-                first, last, run = passage_runs(lines, stop - start, offsets, min_words)
-                document = np.searchsorted(offsets, first, "right") - 1
+                document, section, words = document[new], section[new], runs.words
+                first = np.maximum(np.minimum.reduceat(runs.first[order], new) - 1, runs.lines[document])
+                stop = np.minimum(np.maximum.reduceat(runs.stop[order], new) + 1, runs.lines[document + 1])
+                begin, end = words.start[runs.bounds[first]], words.end[runs.bounds[stop] - 1]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(pa.array(row + document)), pa.array(run.view(np.int64)),
-                     *(pa.array((edge - offsets[document]).astype(np.int32)) for edge in (first, last))], ["id", "run", "first", "stop"])
+                    [batch["id"].take(pa.array(row + document)), pa.array(section.astype(np.int32)),
+                     pa.array([words.data[a:b].tobytes().decode() for a, b in zip(begin, end)], pa.string()),
+                     pa.array(runs.bounds[first] - words.first[document])], ["id", "section", "text", "before"])
+
+    found = docs.select("id", "text").mapInArrow(cut, f"id {_ID}, section int, text string, before long")
+    return found.select(F.struct("id", "section").alias("part"), "text", "before")
+
+
+def longest_chain(places: list[int]) -> list[int]:
+    """Indexes of a longest increasing subsequence (patience sorting)."""
+    tops, piles, before = [], [], []
+    for k, place in enumerate(places):
+        pile = bisect_left(tops, place)
+        before.append(piles[pile - 1] if pile else -1)
+        tops[pile:pile + 1] = [place]
+        piles[pile:pile + 1] = [k]
+    chain, k = [], piles[-1] if piles else -1
+    while k >= 0:
+        chain.append(k)
+        k = before[k]
+    return chain[::-1]
+
+
+def _equal_words(one: np.ndarray, other: np.ndarray) -> int:
+    """Number of equal words that two sequences begin with."""
+    size = min(len(one), len(other))
+    unequal = one[:size] != other[:size]
+    return int(unequal.argmax()) if unequal.any() else size
+
+
+def common_blocks(later: np.ndarray, earlier: np.ndarray, lines: np.ndarray, later_runs: list[tuple[int, int, int]],
+                  earlier_runs: list[tuple[int, int, int]]) -> list[tuple[int, int]]:
+    """Blocks (first word, word after the last) of `later` that `earlier` has too.
+
+    Both are word hashes, with runs as (first word, word after the last, hash) in order, and
+    `lines` are the words at which lines of `later` begin, its end included. Runs are matched
+    by hash and occurrence; a longest chain keeps the common order, and each match grows
+    over equal words. What stands in another order is aligned again until nothing is left.
+    """
+    held: dict[int, list[int]] = {}
+    for first, _, run in earlier_runs:
+        held.setdefault(run, []).append(first)
+    left, blocks = [run for run in later_runs if run[2] in held], []
+    while left:
+        seen: dict[int, int] = {}
+        places = []
+        for _, _, run in left:
+            seen[run] = seen.get(run, -1) + 1
+            places.append(held[run][min(seen[run], len(held[run]) - 1)])
+        reached, found = 0, []
+        for k in longest_chain(places):
+            first, stop, _ = left[k]
+            if stop <= reached:
+                continue
+            place = places[k]
+            begin = first - _equal_words(later[:first][::-1], earlier[:place][::-1])
+            end = stop + _equal_words(later[stop:], earlier[place + stop - first:])
+            whole = int(lines[np.searchsorted(lines, begin)])
+            begin = whole if whole - begin < MIN_GROWN_WORDS else begin
+            whole = int(lines[np.searchsorted(lines, end, "right") - 1])
+            end = whole if end - whole < MIN_GROWN_WORDS else end
+            found.append((begin, end))
+            reached = end
+        blocks += found
+        ends = [end for _, end in found]
+        left = [run for run in left if not _inside(run, found, ends)]
+    return blocks
+
+
+def _inside(run: tuple[int, int, int], blocks: list[tuple[int, int]], ends: list[int]) -> bool:
+    """Whether one of the blocks, in order of their ends, holds the run whole."""
+    k = bisect_left(ends, run[1])
+    return k < len(blocks) and blocks[k][0] <= run[0]
+
+
+def _aligned(pairs: DataFrame, min_words: int) -> DataFrame:
+    """Blocks of words (id, first, stop) that the later text of each pair shares with the earlier one."""
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, texts in byte_slices(batch["text"]):
+                sides = [Runs(texts, min_words), Runs(batch["earlier"].slice(row, len(texts)), min_words)]
+                hashes = [side.words.hashes for side in sides]
+                listed = [[(side.bounds[side.first] - side.words.first[side.document]).tolist(),
+                           (side.bounds[side.stop] - side.words.first[side.document]).tolist(), side.run.tolist()] for side in sides]
+                edges = [np.searchsorted(side.document, np.arange(len(texts) + 1)) for side in sides]
+                at, blocks = [], []
+                for k in range(len(texts)):
+                    words = [found[side.words.first[k]:side.words.first[k + 1]] for side, found in zip(sides, hashes)]
+                    runs = [list(zip(*(column[edge[k]:edge[k + 1]] for column in columns))) for columns, edge in zip(listed, edges)]
+                    later = sides[0]
+                    lines = np.append(later.bounds[later.lines[k]:later.lines[k + 1]] - later.words.first[k], len(words[0]))
+                    found = common_blocks(*words, lines, *runs)
+                    at += [row + k] * len(found)
+                    blocks += found
+                flat, at = np.array(blocks, np.int64).reshape(-1, 2), pa.array(at, pa.int64())
+                flat += batch["before"].take(at).to_numpy()[:, None]
+                yield pa.RecordBatch.from_arrays([batch["id"].take(at), pa.array(flat[:, 0]), pa.array(flat[:, 1])], ["id", "first", "stop"])
 
-    return docs.select("id", "text").mapInArrow(find_runs, "id struct<doc_id:bigint,content:bigint>, run long, first int, stop int")
+    return pairs.select("id", "text", "before", "earlier").mapInArrow(align, f"id {_ID}, first long, stop long")
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """All documents without the passages that documents of smaller doc_id have.
 
     A passage is a run of whole lines or sentences with at least `min_words` words, equal
-    but for white space around them. Adds `removed_words` (long) to the columns given and
-    changes `text` alone. A null or blank text stays as it is. Rows of equal doc_id count
-    as different documents unless their texts are equal too; those are treated alike. A
-    null doc_id comes first.
+    but for white space, and what is equal of the sentences around it, from five words on.
+    Adds `removed_words` (long) to the columns given and changes `text` alone. A null or
+    blank text stays as it is. Rows of equal doc_id count as different documents unless
+    their texts are equal too; those are treated alike. A null doc_id comes first.
     """
+    min_words = max(min_words, 1)
     mark = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("content"))
-    runs = cut_lineage(_passages(docs.select(mark.alias("id"), "text"), max(min_words, 1)), "passages")
+    marked = docs.select(mark.alias("id"), "text")
+    runs = cut_lineage(_passages(marked, min_words), "passages")
     several = (runs.select("run", F.xxhash64("id").alias("one")).groupBy("run").agg(F.min("one").alias("least"), F.max("one").alias("most"))
                .where("least <> most").select("run"))
-    shared = cut_lineage(sparse_join(runs, cut_lineage(several, "shared-keys"), "run", "left_semi"), "shared-passages")
+    shared = cut_lineage(sparse_join(runs, cut_lineage(several, "shared-keys"), "run", "left_semi")
+                         .select("run", F.struct("id", "section").alias("part")), "shared-passages")
     # stored first, so that Spark can split the join at a passage that very many documents have
-    holders = cut_lineage(shared.groupBy("run").agg(F.min("id").alias("holder")), "passage-holders")
-    blocks = (shared.join(holders, "run").where("id <> holder")
+    holders = cut_lineage(shared.groupBy("run").agg(F.min("part").alias("holder")), "passage-holders")
+    pairs = cut_lineage(shared.join(holders, "run").where("part.id <> holder.id").select("part", "holder").distinct(), "partners")
+    partners = pairs.select("part.id").union(pairs.select("holder.id")).distinct()
+    texts = sparse_join(marked, cut_lineage(partners, "partner-ids"), "id", "left_semi").dropDuplicates(["id"])
+    sections = cut_lineage(_sections(texts, min_words), "sections")
+    earlier = sections.select(F.col("part").alias("holder"), F.col("text").alias("earlier"))
+    blocks = (_aligned(pairs.join(earlier, "holder").join(sections, "part").withColumn("id", F.col("part.id")), min_words)
               .groupBy("id").agg(F.collect_set(F.struct("first", "stop")).alias("blocks")))
     blocks = cut_lineage(blocks, "repeated-blocks")
     own, found = f"{'_'.join(docs.columns)}_id", f"{'_'.join(docs.columns)}_blocks"  # names that no column has
@@ -112,7 +253,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
 
 @F.arrow_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("removed", T.LongType())]))
 def _cut_blocks(texts: pa.Array, blocks: pa.Array) -> pa.Array:
-    """Texts without the given blocks of lines, and the number of words cut."""
+    """Texts without the given blocks of words, and the number of words cut."""
     out, removed = [], []
     for k, found in enumerate(blocks.to_pylist()):
         if found is None:
@@ -120,18 +261,17 @@ def _cut_blocks(texts: pa.Array, blocks: pa.Array) -> pa.Array:
             removed.append(0)
             continue
         words = split_words(texts.slice(k, 1))
-        bounds = np.append(line_starts(words), len(words.start))
-        gone = np.zeros(len(bounds) - 1, bool)
+        gone = np.zeros(len(words.start), bool)
         for block in found:
             gone[block["first"]:block["stop"]] = True
-        byte = np.append(words.start, len(words.data))[bounds]
+        byte = np.append(words.start, len(words.data))
         edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
         at, parts = 0, []
         for first, stop in edges.reshape(-1, 2):
             parts.append(words.data[at:byte[first]].tobytes())
             at = byte[stop]
         out.append(b"".join([*parts, words.data[at:].tobytes()]).decode())
-        removed.append(int(np.diff(bounds)[gone].sum()))
+        removed.append(int(gone.sum()))
     return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(removed, pa.int64())], ["text", "removed"])
 
 

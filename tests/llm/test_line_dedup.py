@@ -1,7 +1,6 @@
 """Repeated passages go from later documents only, wherever they stand."""
 import random
 
-import numpy as np
 import pyarrow as pa
 
 from marketmart.llm import line_dedup
@@ -12,27 +11,40 @@ def sentence(pick, length):
     return " ".join(f"w{pick.randrange(5000)}" for _ in range(length)) + "."
 
 
-def common_blocks(earlier, later, sizes, min_words):
-    """Blocks of `later` whose runs `earlier` has too; runs that overlap are one block."""
-    held = {run: size for run, size in zip(earlier.tolist() + later.tolist(), [10] * len(earlier) + sizes.tolist())}
-    runs = lambda lines: line_dedup.passage_runs(lines.astype(np.uint64), np.array([held[line] for line in lines.tolist()]),
-                                                 np.array([0, len(lines)]), min_words)
-    known, blocks = set(runs(earlier)[2].tolist()), []
-    for first, stop, run in zip(*(column.tolist() for column in runs(later))):
-        if run in known:
-            if blocks and first < blocks[-1][1]:
-                first, stop = blocks[-1][0], max(stop, blocks.pop()[1])
-            blocks.append((first, stop))
-    return blocks
+def blocks(earlier, later, sizes, min_words):
+    """Blocks of lines that `later` shares with `earlier`; line k stands for `sizes[k]` words of its own."""
+    def text(lines):
+        return pa.array([" ".join(" ".join(f"{line}.{k}x" for k in range(sizes[line])) + "." for line in lines)])
+    sides = [line_dedup.Runs(text(lines), min_words) for lines in (later, earlier)]
+    runs = [list(zip(side.bounds[side.first].tolist(), side.bounds[side.stop].tolist(), side.run.tolist())) for side in sides]
+    found = line_dedup.common_blocks(*(side.words.hashes for side in sides), sides[0].bounds, *runs)
+    lines = sides[0].bounds.tolist()
+    return sorted((lines.index(first), lines.index(stop)) for first, stop in found)
+
+
+def without_repeats(texts, min_words):
+    """Texts (lists of sentences) without any run of enough words that an earlier text has, by comparing all runs."""
+    held, kept = set(), []
+    for lines in texts:
+        runs = [(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines) + 1)
+                if sum(len(line.split()) for line in lines[i:j]) >= min_words]
+        gone = {k for i, j in runs if tuple(lines[i:j]) in held for k in range(i, j)}
+        kept.append(" ".join(line for k, line in enumerate(lines) if k not in gone))
+        held |= {tuple(lines[i:j]) for i, j in runs}
+    return kept
 
 
 def test_blocks_of_moved_and_repeated_passages():
-    earlier = np.array([1, 2, 3, 4, 5, 6, 7, 8, 9])
-    later = np.array([7, 8, 9, 50, 1, 2, 3, 51, 1, 2, 3, 52, 5, 53])
-    sizes = np.full(len(later), 10)
-    assert sorted(common_blocks(earlier, later, sizes, 30)) == [(0, 3), (4, 7), (8, 11)]
-    assert common_blocks(earlier, later, sizes, 31) == []
-    assert common_blocks(earlier, np.array([60, 61]), sizes, 1) == []
+    earlier, later = [1, 2, 3, 4, 5, 6, 7, 8, 9], [7, 8, 9, 50, 1, 2, 3, 51, 1, 2, 3, 52, 5, 53]
+    sizes = dict.fromkeys(range(99), 10)
+    assert blocks(earlier, later, sizes, 30) == [(0, 3), (4, 7), (8, 11)]
+    assert blocks(earlier, later, sizes, 31) == []
+    assert blocks(earlier, [60, 61], sizes, 1) == []
+
+
+def test_longest_chain():
+    assert line_dedup.longest_chain([5, 1, 2, 9, 3, 8]) == [1, 2, 4, 5]
+    assert line_dedup.longest_chain([]) == []
 
 
 def test_lines_and_sentences():
@@ -67,11 +79,49 @@ def test_passages_go_from_later_documents(spark):
 
 
 def test_runs_reach_every_line_of_a_passage():
-    sizes = np.array([20, 5, 20, 3])
-    assert common_blocks(np.array([1, 2, 3, 4]), np.array([1, 2, 3, 4]), sizes, 30) == [(0, 4)]
+    assert blocks([1, 2, 3, 4], [1, 2, 3, 4], {1: 20, 2: 5, 3: 20, 4: 3}, 30) == [(0, 4)]
     # the earlier document has the first line, or both, elsewhere too
-    assert common_blocks(np.array([1, 9, 1, 2]), np.array([1, 2]), np.array([25, 28]), 30) == [(0, 2)]
-    assert common_blocks(np.array([1, 8, 2, 9, 1, 2]), np.array([1, 2]), np.array([25, 28]), 30) == [(0, 2)]
+    sizes = {1: 25, 2: 28, 8: 9, 9: 9}
+    assert blocks([1, 9, 1, 2], [1, 2], sizes, 30) == [(0, 2)]
+    assert blocks([1, 8, 2, 9, 1, 2], [1, 2], sizes, 30) == [(0, 2)]
+
+
+def test_equals_a_comparison_of_all_runs(spark):
+    pick = random.Random(31)
+    pool = [sentence(pick, pick.choice([3, 8, 15, 31])) for _ in range(40)]
+    texts = []
+    for _ in range(60):
+        lines = []
+        while len(lines) < 12:
+            first = pick.randrange(40)
+            lines += pool[first:first + pick.randrange(1, 6)] if pick.random() < 0.5 else [sentence(pick, 12)]
+        texts.append(lines)
+    docs = spark.createDataFrame([(i, pick.choice([" ", "\n"]).join(lines)) for i, lines in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: " ".join(r.text.split()) for r in line_dedup.remove_repeated_passages(docs).collect()}
+    expected = without_repeats(texts, 30)
+    assert found == dict(enumerate(expected))
+    assert sum(text != " ".join(lines) for text, lines in zip(expected, texts)) > 20
+
+
+def test_blocks_grow_into_unequal_sentences(spark):
+    pick = random.Random(8)
+    passage, half, own = sentence(pick, 40), sentence(pick, 12)[:-1], [sentence(pick, 20)[:-1] for _ in range(4)]
+    texts = [f"{own[0]} {half}. {passage} {half} {own[1]}.", f"{own[2]} {half}. {passage} {half} {own[3]}.",
+             f"{own[2][::-1]}. {passage} {' '.join(half.split()[:4])} {own[3][::-1]}."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: " ".join(r.text.split()) for r in line_dedup.remove_repeated_passages(docs).collect()}
+    # four equal words at an edge may be chance, so they stay
+    assert found == {0: texts[0], 1: f"{own[2]} {own[3]}.", 2: texts[2].replace(passage + " ", "")}
+
+
+def test_long_texts_are_aligned_in_sections(spark):
+    pick = random.Random(9)
+    lines, own = [sentence(pick, 25) for _ in range(600)], [sentence(pick, 25) for _ in range(300)]
+    texts = [lines, own[:100] + lines[150:450] + own[100:], own[:2] + lines[598:] + [sentence(pick, 3000)]]
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: " ".join(r.text.split()) for r in line_dedup.remove_repeated_passages(docs).collect()}
+    # every repeated line stands beside another one, so each goes
+    assert found == {0: " ".join(lines), 1: " ".join(own), 2: texts[2][-1]}
 
 
 def test_passage_of_lines_that_earlier_documents_have_in_parts(spark):
