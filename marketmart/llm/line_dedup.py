@@ -13,7 +13,7 @@ of a passage always stays.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -83,16 +83,24 @@ class Runs:
         self.section = (self.bounds[self.first] - self.words.first[self.document]) // SECTION_WORDS
 
 
-def _passages(docs: DataFrame, min_words: int) -> DataFrame:
-    """The runs of every document: id, section (where the run begins) and run (hash)."""
-    def find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_slices(work: Callable[[pa.Array, pa.Array], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for `mapInArrow` that works on ids and texts slice by slice and holds one slice at a time."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in byte_slices(batch["text"]):
-                runs = Runs(texts, min_words)
-                yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(row + runs.document)), pa.array(runs.section.astype(np.int32)),
-                                                  pa.array(runs.run.view(np.int64))], ["id", "section", "run"])
+                yield work(batch["id"].slice(row, len(texts)), texts)
+
+    return apply
 
-    return docs.select("id", "text").mapInArrow(find_runs, f"id {_ID}, section int, run long")
+
+def _passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """The runs of every document: id, section (where the run begins) and run (hash)."""
+    def find_runs(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        runs = Runs(texts, min_words)
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(runs.document)), pa.array(runs.section.astype(np.int32)),
+                                           pa.array(runs.run.view(np.int64))], ["id", "section", "run"])
+
+    return docs.select("id", "text").mapInArrow(_by_slices(find_runs), f"id {_ID}, section int, run long")
 
 
 def _sections(docs: DataFrame, min_words: int) -> DataFrame:
@@ -100,25 +108,23 @@ def _sections(docs: DataFrame, min_words: int) -> DataFrame:
 
     A section holds every run that begins in it whole, and the line on either side.
     """
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, texts in byte_slices(batch["text"]):
-                runs = Runs(texts, min_words)
-                order = np.lexsort((runs.section, runs.document))
-                document, section = runs.document[order], runs.section[order]
-                new = np.flatnonzero(np.diff(document, prepend=-1) | np.diff(section, prepend=-1))
-                if not len(new):
-                    continue
-                document, section, words = document[new], section[new], runs.words
-                first = np.maximum(np.minimum.reduceat(runs.first[order], new) - 1, runs.lines[document])
-                stop = np.minimum(np.maximum.reduceat(runs.stop[order], new) + 1, runs.lines[document + 1])
-                begin, end = words.start[runs.bounds[first]], words.end[runs.bounds[stop] - 1]
-                yield pa.RecordBatch.from_arrays(
-                    [batch["id"].take(pa.array(row + document)), pa.array(section.astype(np.int32)),
-                     pa.array([words.data[a:b].tobytes().decode() for a, b in zip(begin, end)], pa.string()),
-                     pa.array(runs.bounds[first] - words.first[document])], ["id", "section", "text", "before"])
-
-    found = docs.select("id", "text").mapInArrow(cut, f"id {_ID}, section int, text string, before long")
+    def cut(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
+        runs = Runs(texts, min_words)
+        order = np.lexsort((runs.section, runs.document))
+        document, section, words = runs.document[order], runs.section[order], runs.words
+        new = np.flatnonzero((np.diff(document, prepend=-1) != 0) | (np.diff(section, prepend=-1) != 0))
+        document, section = document[new], section[new]
+        first, stop = runs.first[order], runs.stop[order]
+        if len(new):
+            first = np.maximum(np.minimum.reduceat(first, new) - 1, runs.lines[document])
+            stop = np.minimum(np.maximum.reduceat(stop, new) + 1, runs.lines[document + 1])
+        begin, end = words.start[runs.bounds[first]], words.end[runs.bounds[stop] - 1]
+        return pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(document)), pa.array(section.astype(np.int32)),
+             pa.array([words.data[a:b].tobytes().decode() for a, b in zip(begin, end)], pa.string()),
+             pa.array(runs.bounds[first] - words.first[document])], ["id", "section", "text", "before"])
+
+    found = docs.select("id", "text").mapInArrow(_by_slices(cut), f"id {_ID}, section int, text string, before long")
     return found.select(F.struct("id", "section").alias("part"), "text", "before")
 
 
