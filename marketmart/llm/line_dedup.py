@@ -29,6 +29,7 @@ MIN_WORDS = 30
 #: A block grows into an unequal sentence if this many words are equal there; fewer may be chance.
 MIN_GROWN_WORDS = 5
 SECTION_WORDS = 2048
+PAIRS_AT_ONCE = 500
 _ID = "struct<doc_id:bigint,content:bigint>"
 
 
@@ -83,49 +84,54 @@ class Runs:
         self.section = (self.bounds[self.first] - self.words.first[self.document]) // SECTION_WORDS
 
 
-def _by_slices(work: Callable[[pa.Array, pa.Array], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function for `mapInArrow` that works on ids and texts slice by slice and holds one slice at a time."""
+def _by_slices(work: Callable[[pa.RecordBatch], pa.RecordBatch]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function for `mapInArrow` that works on rows with texts slice by slice and holds one slice at a time."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in byte_slices(batch["text"]):
-                yield work(batch["id"].slice(row, len(texts)), texts)
+                yield work(batch.slice(row, len(texts)))
 
     return apply
 
 
 def _passages(docs: DataFrame, min_words: int) -> DataFrame:
     """The runs of every document: id, section (where the run begins) and run (hash)."""
-    def find_runs(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        runs = Runs(texts, min_words)
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(runs.document)), pa.array(runs.section.astype(np.int32)),
+    def find_runs(rows: pa.RecordBatch) -> pa.RecordBatch:
+        runs = Runs(rows["text"], min_words)
+        return pa.RecordBatch.from_arrays([rows["id"].take(pa.array(runs.document)), pa.array(runs.section.astype(np.int32)),
                                            pa.array(runs.run.view(np.int64))], ["id", "section", "run"])
 
     return docs.select("id", "text").mapInArrow(_by_slices(find_runs), f"id {_ID}, section int, run long")
 
 
 def _sections(docs: DataFrame, min_words: int) -> DataFrame:
-    """Texts in sections: part (id, section), text and the number of words before it.
+    """What stands around the given runs of each text: part (id, section), texts and the words before each.
 
-    A section holds every run that begins in it whole, and the line on either side.
+    A section holds the given runs that begin in it whole, each with the line on either side;
+    runs that touch share one text.
     """
-    def cut(ids: pa.Array, texts: pa.Array) -> pa.RecordBatch:
-        runs = Runs(texts, min_words)
-        order = np.lexsort((runs.section, runs.document))
-        document, section, words = runs.document[order], runs.section[order], runs.words
-        new = np.flatnonzero((np.diff(document, prepend=-1) != 0) | (np.diff(section, prepend=-1) != 0))
-        document, section = document[new], section[new]
-        first, stop = runs.first[order], runs.stop[order]
+    def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
+        runs = Runs(rows["text"], min_words)
+        given = np.flatnonzero(np.isin(runs.run.view(np.int64), rows["runs"].flatten().to_numpy()))
+        given = given[np.lexsort((runs.first[given], runs.section[given], runs.document[given]))]
+        document, section, words = runs.document[given], runs.section[given], runs.words
+        first = np.maximum(runs.first[given] - 1, runs.lines[document])
+        stop = np.minimum(runs.stop[given] + 1, runs.lines[document + 1])
+        part = (np.diff(document, prepend=-1) != 0) | (np.diff(section, prepend=-1) != 0)
+        apart = part.copy()
+        apart[1:] |= first[1:] > np.maximum.accumulate(stop)[:-1]
+        new = np.flatnonzero(apart)
         if len(new):
-            first = np.maximum(np.minimum.reduceat(first, new) - 1, runs.lines[document])
-            stop = np.minimum(np.maximum.reduceat(stop, new) + 1, runs.lines[document + 1])
+            first, stop = first[new], np.maximum.reduceat(stop, new)
         begin, end = words.start[runs.bounds[first]], words.end[runs.bounds[stop] - 1]
+        offsets = pa.array(np.append(np.flatnonzero(part[new]), len(new)).astype(np.int32))
+        texts = pa.array([words.data[a:b].tobytes().decode() for a, b in zip(begin, end)], pa.string())
         return pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(document)), pa.array(section.astype(np.int32)),
-             pa.array([words.data[a:b].tobytes().decode() for a, b in zip(begin, end)], pa.string()),
-             pa.array(runs.bounds[first] - words.first[document])], ["id", "section", "text", "before"])
+            [rows["id"].take(pa.array(document[part])), pa.array(section[part].astype(np.int32)), pa.ListArray.from_arrays(offsets, texts),
+             pa.ListArray.from_arrays(offsets, pa.array(runs.bounds[first] - words.first[document[new]]))], ["id", "section", "texts", "before"])
 
-    found = docs.select("id", "text").mapInArrow(_by_slices(cut), f"id {_ID}, section int, text string, before long")
-    return found.select(F.struct("id", "section").alias("part"), "text", "before")
+    found = docs.select("id", "text", "runs").mapInArrow(_by_slices(cut), f"id {_ID}, section int, texts array<string>, before array<long>")
+    return found.select(F.struct("id", "section").alias("part"), "texts", "before")
 
 
 def longest_chain(places: list[int]) -> list[int]:
@@ -196,29 +202,36 @@ def _inside(run: tuple[int, int, int], blocks: list[tuple[int, int]], ends: list
 
 
 def _aligned(pairs: DataFrame, min_words: int) -> DataFrame:
-    """Blocks of words (id, first, stop) that the later text of each pair shares with the earlier one."""
+    """Blocks of words (id, first, stop) that the later texts of each pair share with the earlier ones."""
+    def blocks_of(rows: pa.RecordBatch) -> pa.RecordBatch:
+        sides = []
+        for name in ("texts", "earlier"):
+            runs, pair = Runs(rows[name].flatten(), min_words), np.append(0, np.cumsum(rows[name].value_lengths().to_numpy()))
+            origin = runs.words.first[pair]
+            at, owner = np.searchsorted(runs.document, pair), np.searchsorted(pair, runs.document, "right") - 1
+            columns = [(runs.bounds[edge] - origin[owner]).tolist() for edge in (runs.first, runs.stop)] + [runs.run.tolist()]
+            sides.append((runs, pair, origin, at, columns, runs.words.hashes))
+        runs, pair, origin = sides[0][:3]
+        found, counts = [], []
+        for k in range(len(rows)):
+            words = [hashes[start[k]:start[k + 1]] for _, _, start, _, _, hashes in sides]
+            listed = [list(zip(*(column[at[k]:at[k + 1]] for column in columns))) for _, _, _, at, columns, _ in sides]
+            lines = np.append(runs.bounds[runs.lines[pair[k]]:runs.lines[pair[k + 1]]], origin[k + 1]) - origin[k]
+            blocks = common_blocks(*words, lines, *listed)
+            found += [(first + int(origin[k]), stop + int(origin[k])) for first, stop in blocks]
+            counts.append(len(blocks))
+        first, stop = np.array(found, np.int64).reshape(-1, 2).T
+        text = np.searchsorted(runs.words.first, first, "right") - 1
+        shift = rows["before"].flatten().to_numpy()[text] - runs.words.first[text]
+        return pa.RecordBatch.from_arrays([rows["id"].take(pa.array(np.repeat(np.arange(len(rows)), counts))),
+                                           pa.array(first + shift), pa.array(stop + shift)], ["id", "first", "stop"])
+
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, texts in byte_slices(batch["text"]):
-                sides = [Runs(texts, min_words), Runs(batch["earlier"].slice(row, len(texts)), min_words)]
-                hashes = [side.words.hashes for side in sides]
-                listed = [[(side.bounds[side.first] - side.words.first[side.document]).tolist(),
-                           (side.bounds[side.stop] - side.words.first[side.document]).tolist(), side.run.tolist()] for side in sides]
-                edges = [np.searchsorted(side.document, np.arange(len(texts) + 1)) for side in sides]
-                at, blocks = [], []
-                for k in range(len(texts)):
-                    words = [found[side.words.first[k]:side.words.first[k + 1]] for side, found in zip(sides, hashes)]
-                    runs = [list(zip(*(column[edge[k]:edge[k + 1]] for column in columns))) for columns, edge in zip(listed, edges)]
-                    later = sides[0]
-                    lines = np.append(later.bounds[later.lines[k]:later.lines[k + 1]] - later.words.first[k], len(words[0]))
-                    found = common_blocks(*words, lines, *runs)
-                    at += [row + k] * len(found)
-                    blocks += found
-                flat, at = np.array(blocks, np.int64).reshape(-1, 2), pa.array(at, pa.int64())
-                flat += batch["before"].take(at).to_numpy()[:, None]
-                yield pa.RecordBatch.from_arrays([batch["id"].take(at), pa.array(flat[:, 0]), pa.array(flat[:, 1])], ["id", "first", "stop"])
-
-    return pairs.select("id", "text", "before", "earlier").mapInArrow(align, f"id {_ID}, first long, stop long")
+            for row in range(0, len(batch), PAIRS_AT_ONCE):
+                yield blocks_of(batch.slice(row, PAIRS_AT_ONCE))
+
+    return pairs.select("id", "texts", "before", "earlier").mapInArrow(align, f"id {_ID}, first long, stop long")
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -241,10 +254,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     # stored first, so that Spark can split the join at a passage that very many documents have
     holders = cut_lineage(shared.groupBy("run").agg(F.min("part").alias("holder")), "passage-holders")
     pairs = cut_lineage(shared.join(holders, "run").where("part.id <> holder.id").select("part", "holder").distinct(), "partners")
-    partners = pairs.select("part.id").union(pairs.select("holder.id")).distinct()
-    texts = sparse_join(marked, cut_lineage(partners, "partner-ids"), "id", "left_semi").dropDuplicates(["id"])
+    partners = cut_lineage(shared.groupBy("part.id").agg(F.collect_set("run").alias("runs")), "partner-runs")
+    texts = sparse_join(marked, partners, "id", "inner").dropDuplicates(["id"])
     sections = cut_lineage(_sections(texts, min_words), "sections")
-    earlier = sections.select(F.col("part").alias("holder"), F.col("text").alias("earlier"))
+    earlier = sections.select(F.col("part").alias("holder"), F.col("texts").alias("earlier"))
     blocks = (_aligned(pairs.join(earlier, "holder").join(sections, "part").withColumn("id", F.col("part.id")), min_words)
               .groupBy("id").agg(F.collect_set(F.struct("first", "stop")).alias("blocks")))
     blocks = cut_lineage(blocks, "repeated-blocks")
