@@ -258,7 +258,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> Dat
     texts = sparse_join(marked, partners, "id", "inner").dropDuplicates(["id"])
     sections = cut_lineage(_sections(texts, min_words), "sections")
     earlier = sections.select(F.col("part").alias("holder"), F.col("texts").alias("earlier"))
-    blocks = (_aligned(pairs.join(earlier, "holder").join(sections, "part").withColumn("id", F.col("part.id")), min_words)
+    blocks = (_aligned(sparse_join(earlier, pairs, "holder", "inner").join(sections, "part").withColumn("id", F.col("part.id")), min_words)
               .groupBy("id").agg(F.collect_set(F.struct("first", "stop")).alias("blocks")))
     blocks = cut_lineage(blocks, "repeated-blocks")
     own, found = f"{'_'.join(docs.columns)}_id", f"{'_'.join(docs.columns)}_blocks"  # names that no column has
