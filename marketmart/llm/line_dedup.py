@@ -22,14 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketmart.llm.joins import sparse_join
-from marketmart.llm.words import Words, byte_slices, mix, split_words
+from marketmart.llm.words import Words, byte_slices, mix, release_memory, row_slices, split_words, utf8_buffer
 from marketmart.sinks.store import cut_lineage
 
 MIN_WORDS = 30
 #: A block grows into an unequal sentence if this many words are equal there; fewer may be chance.
 MIN_GROWN_WORDS = 5
 SECTION_WORDS = 2048
-PAIRS_AT_ONCE = 500
 _ID = "struct<doc_id:bigint,content:bigint>"
 
 
@@ -201,37 +200,48 @@ def _inside(run: tuple[int, int, int], blocks: list[tuple[int, int]], ends: list
     return k < len(blocks) and blocks[k][0] <= run[0]
 
 
+def _blocks_of(rows: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
+    """Blocks of words that the later texts of each pair share with the earlier ones."""
+    sides = []
+    for name in ("texts", "earlier"):
+        runs, pair = Runs(rows[name].flatten(), min_words), np.append(0, np.cumsum(rows[name].value_lengths().to_numpy()))
+        origin = runs.words.first[pair]
+        at, owner = np.searchsorted(runs.document, pair), np.searchsorted(pair, runs.document, "right") - 1
+        columns = [(runs.bounds[edge] - origin[owner]).tolist() for edge in (runs.first, runs.stop)] + [runs.run.tolist()]
+        sides.append((runs, pair, origin, at, columns, runs.words.hashes))
+    runs, pair, origin = sides[0][:3]
+    found, counts = [], []
+    for k in range(len(rows)):
+        words = [hashes[start[k]:start[k + 1]] for _, _, start, _, _, hashes in sides]
+        listed = [list(zip(*(column[at[k]:at[k + 1]] for column in columns))) for _, _, _, at, columns, _ in sides]
+        lines = np.append(runs.bounds[runs.lines[pair[k]]:runs.lines[pair[k + 1]]], origin[k + 1]) - origin[k]
+        blocks = common_blocks(*words, lines, *listed)
+        found += [(first + int(origin[k]), stop + int(origin[k])) for first, stop in blocks]
+        counts.append(len(blocks))
+    first, stop = np.array(found, np.int64).reshape(-1, 2).T
+    text = np.searchsorted(runs.words.first, first, "right") - 1
+    shift = rows["before"].flatten().to_numpy()[text] - runs.words.first[text]
+    return pa.RecordBatch.from_arrays([rows["id"].take(pa.array(np.repeat(np.arange(len(rows)), counts))),
+                                       pa.array(first + shift), pa.array(stop + shift)], ["id", "first", "stop"])
+
+
+def _bytes_before(texts: pa.ListArray) -> np.ndarray:
+    """Bytes of text before each list of texts, and of all."""
+    return utf8_buffer(texts.flatten())[1][np.append(0, np.cumsum(texts.value_lengths().to_numpy()))]
+
+
+def align_pairs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Shared blocks of all pairs; working memory follows the bytes of text aligned at once, not the batch."""
+    for batch in batches:
+        for first, last in row_slices(_bytes_before(batch["texts"]) + _bytes_before(batch["earlier"])):
+            yield _blocks_of(batch.slice(first, last - first), min_words)
+        release_memory()
+
+
 def _aligned(pairs: DataFrame, min_words: int) -> DataFrame:
     """Blocks of words (id, first, stop) that the later texts of each pair share with the earlier ones."""
-    def blocks_of(rows: pa.RecordBatch) -> pa.RecordBatch:
-        sides = []
-        for name in ("texts", "earlier"):
-            runs, pair = Runs(rows[name].flatten(), min_words), np.append(0, np.cumsum(rows[name].value_lengths().to_numpy()))
-            origin = runs.words.first[pair]
-            at, owner = np.searchsorted(runs.document, pair), np.searchsorted(pair, runs.document, "right") - 1
-            columns = [(runs.bounds[edge] - origin[owner]).tolist() for edge in (runs.first, runs.stop)] + [runs.run.tolist()]
-            sides.append((runs, pair, origin, at, columns, runs.words.hashes))
-        runs, pair, origin = sides[0][:3]
-        found, counts = [], []
-        for k in range(len(rows)):
-            words = [hashes[start[k]:start[k + 1]] for _, _, start, _, _, hashes in sides]
-            listed = [list(zip(*(column[at[k]:at[k + 1]] for column in columns))) for _, _, _, at, columns, _ in sides]
-            lines = np.append(runs.bounds[runs.lines[pair[k]]:runs.lines[pair[k + 1]]], origin[k + 1]) - origin[k]
-            blocks = common_blocks(*words, lines, *listed)
-            found += [(first + int(origin[k]), stop + int(origin[k])) for first, stop in blocks]
-            counts.append(len(blocks))
-        first, stop = np.array(found, np.int64).reshape(-1, 2).T
-        text = np.searchsorted(runs.words.first, first, "right") - 1
-        shift = rows["before"].flatten().to_numpy()[text] - runs.words.first[text]
-        return pa.RecordBatch.from_arrays([rows["id"].take(pa.array(np.repeat(np.arange(len(rows)), counts))),
-                                           pa.array(first + shift), pa.array(stop + shift)], ["id", "first", "stop"])
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(0, len(batch), PAIRS_AT_ONCE):
-                yield blocks_of(batch.slice(row, PAIRS_AT_ONCE))
-
-    return pairs.select("id", "texts", "before", "earlier").mapInArrow(align, f"id {_ID}, first long, stop long")
+    return pairs.select("id", "texts", "before", "earlier").mapInArrow(
+        lambda batches: align_pairs(batches, min_words), f"id {_ID}, first long, stop long")
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

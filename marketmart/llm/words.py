@@ -53,26 +53,34 @@ def utf8_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Give freed memory back to the system; Spark keeps Python workers for later stages."""
     pa.default_memory_pool().release_unused()
     if hasattr(_LIBC, "malloc_trim"):
         _LIBC.malloc_trim(0)
 
 
+def row_slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """First row and row after the last of consecutive parts of about `size` bytes.
+
+    Row i has the bytes from `offsets[i]` to `offsets[i + 1]`; a longer row is a part of its own.
+    """
+    first, rows = 0, len(offsets) - 1
+    while first < rows:
+        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
+        last = min(max(last, first + 1), rows)
+        yield first, last
+        first = last
+
+
 def byte_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts of a column of about `size` bytes, with their first row.
 
     Working memory follows the slice, not the batch; a longer text is a slice of its own.
     """
-    offsets = utf8_buffer(texts)[1]
-    first = 0
-    while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
-        last = min(max(last, first + 1), len(texts))
+    for first, last in row_slices(utf8_buffer(texts)[1], size):
         yield first, texts.slice(first, last - first)
-        first = last
-    _release_memory()
+    release_memory()
 
 
 def per_document(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Repeated passages go from later documents only, wherever they stand."""
 import random
+import tracemalloc
 
 import pyarrow as pa
 
@@ -131,3 +132,17 @@ def test_passage_of_lines_that_earlier_documents_have_in_parts(spark):
     docs = spark.createDataFrame([(i, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: (r.text.strip(), r.removed_words) for r in line_dedup.remove_repeated_passages(docs).collect()}
     assert found == {i: (" ".join(text), 0) for i, text in enumerate(texts[:3])} | {3: (own[3], 56)}
+
+
+def test_memory_of_alignment_follows_the_text_aligned_at_once():
+    pick, text = random.Random(6), pa.list_(pa.string())
+    shared = [" ".join(sentence(pick, 40) for _ in range(100)) for _ in range(400)]  # made up for the test
+    pairs = pa.RecordBatch.from_arrays(
+        [pa.array(range(400)), pa.array([[t] for t in shared], text), pa.array([[7]] * 400), pa.array([[t] for t in shared], text)],
+        ["id", "texts", "before", "earlier"])
+    tracemalloc.start()
+    found = [row for batch in line_dedup.align_pairs(iter([pairs]), 30) for row in batch.to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [{"id": k, "first": 7, "stop": 4007} for k in range(400)]
+    assert peak < 150e6
